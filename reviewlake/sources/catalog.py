@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: write under the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/reviewlake/checkpoints")
+
+
 def new_work_path(spark: SparkSession, kind: str) -> str:
     """A fresh, unused path under the shared work folder."""
     return f"{shared_dir(spark)}/reviewlake/{kind}/{uuid.uuid4().hex}"
@@ -162,6 +168,7 @@ __all__ = [
     "copy_in",
     "create_if_absent",
     "create_table",
+    "ensure_checkpoint_dir",
     "new_work_path",
     "open_database",
     "read_table",
