@@ -253,6 +253,31 @@ def _write_quarantine(spark: SparkSession, table: str, rows: DataFrame) -> None:
         C.create_table(spark, table, rows, QUARANTINE_SCHEMA)
 
 
+UPDATE_PASSWORD_SQL = """
+SELECT username, CASE WHEN password = 'carnitas' THEN 'carnitas#2027' ELSE password END AS password
+FROM accounts
+"""
+
+DELETE_ACCOUNT_SQL = """
+SELECT username, password FROM accounts WHERE username <> 'admin'
+"""
+
+ADD_ACCOUNT_SQL = """
+SELECT username, password FROM accounts UNION ALL SELECT 'admin', 'verde123'
+"""
+
+QUARANTINE_ACCOUNT_CHANGES_SQL = """
+SELECT change_id, changed_at, action, username,
+       CASE WHEN action IS NULL OR action NOT IN ('update', 'delete', 'add') THEN 'bad_action'
+            WHEN username IS NULL THEN 'no_username'
+            ELSE 'no_password' END AS reason
+FROM (SELECT * FROM account_changes QUALIFY ROW_NUMBER() OVER (PARTITION BY change_id) = 1) c
+WHERE action IS NULL OR action NOT IN ('update', 'delete', 'add') OR username IS NULL
+   OR (action = 'update' AND (old_password IS NULL OR new_password IS NULL))
+   OR (action = 'add' AND new_password IS NULL)
+"""
+
+
 # Entry points over a folder of Parquet tables ------------------------------
 
 

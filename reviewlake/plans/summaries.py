@@ -139,6 +139,16 @@ def dimension_correlation(reviews: DataFrame) -> DataFrame:
     )
 
 
+DIMENSION_CORRELATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{d}' AS dimension, COUNT(*) AS n,
+       CASE WHEN COUNT(*) >= 2 AND VAR_POP(CAST({d} AS DOUBLE)) > 0
+                 AND VAR_POP(CAST(overall AS DOUBLE)) > 0
+            THEN CORR(CAST({d} AS DOUBLE), CAST(overall AS DOUBLE)) END AS correlation
+FROM reviews WHERE {d} IS NOT NULL AND overall IS NOT NULL"""
+    for d in DIMENSION_COLUMNS
+)
+
+
 def overall_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of overall per neighborhood.
 
@@ -467,6 +477,20 @@ def normalize_restaurant_names(reviews: DataFrame, ratings: DataFrame) -> DataFr
     )
 
 
+NORMALIZE_RESTAURANT_NAMES_SQL = r"""
+WITH a AS (SELECT location, COUNT(*) AS review_rows FROM reviews
+           WHERE location IS NOT NULL GROUP BY location),
+     b AS (SELECT location, COUNT(*) AS rating_rows FROM ratings
+           WHERE location IS NOT NULL GROUP BY location)
+SELECT COALESCE(a.location, b.location) AS location,
+       lower(regexp_replace(regexp_replace(COALESCE(a.location, b.location),
+             '[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+',
+             ' ', 'g'), '^ | $', '', 'g')) AS name_key,
+       COALESCE(review_rows, 0) AS review_rows, COALESCE(rating_rows, 0) AS rating_rows
+FROM a FULL OUTER JOIN b ON a.location = b.location
+"""
+
+
 # Entry points over a folder of Parquet tables ------------------------------
 
 
