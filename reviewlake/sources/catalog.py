@@ -115,8 +115,8 @@ def create_table(
     """Create ``table`` holding ``rows`` (or no rows) in a new version folder."""
     database, name = table.split(".", 1)
     location = _next_version(f"{_database_location(spark, database)}/{name}")
-    data = rows if rows is not None else spark.createDataFrame([], schema)
-    _conform(data, schema).write.mode("errorifexists").parquet(location)
+    if rows is not None:
+        _conform(rows, schema).write.mode("errorifexists").parquet(location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE {_quote(table)} ({columns}) USING parquet LOCATION '{location}'"
