@@ -100,45 +100,48 @@ FROM (
 """
 
 
-def _unpivot(wide: DataFrame, names: list[str], fields: list[str], key: str) -> DataFrame:
-    """Turn a one-row frame with ``<name>__<field>`` columns into one row per name."""
-    rows = F.array(
-        *[
-            F.struct(F.lit(n).alias(key), *[F.col(f"{n}__{f}").alias(f) for f in fields])
-            for n in names
-        ]
-    )
-    return wide.select(F.inline(rows))
+def _long(df: DataFrame, columns: list[str], key: str, value: str, keep: list) -> DataFrame:
+    """One row per (input row, column): the column's name and its value.
+
+    The expansion is a ``Generate`` inside the same generated-code stage as
+    the scan and the partial aggregate that follows, so the extra rows never
+    leave the task: only one partial row per name is shuffled.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias(key), F.col(c).alias(value)) for c in columns])
+    return df.select(*keep, F.inline(pairs))
 
 
 def dimension_correlation(reviews: DataFrame) -> DataFrame:
     """Pearson correlation of each rating dimension with the overall rating.
 
-    One pass computes every dimension's count and correlation; Spark's
-    ``corr`` skips rows where either value is NULL. NULL when fewer than two
-    rows or either side is constant.
+    Spark's ``corr`` merges partially and skips rows where either value is
+    NULL. NULL when fewer than two rows or either side is constant.
     """
-    aggs = []
-    for d in DIMENSION_COLUMNS:
-        both = F.col(d).isNotNull() & F.col("overall").isNotNull()
-        x = F.when(both, _d(d))
-        y = F.when(both, _d("overall"))
-        aggs += [
-            F.count(x).alias(f"{d}__n"),
-            F.corr(x, y).alias(f"{d}__r"),
-            F.var_pop(x).alias(f"{d}__vx"),
-            F.var_pop(y).alias(f"{d}__vy"),
-        ]
-    wide = reviews.agg(*aggs)
-    long = _unpivot(wide, DIMENSION_COLUMNS, ["n", "r", "vx", "vy"], "dimension")
+    rated = reviews.where(F.col("overall").isNotNull())
+    long = _long(
+        rated.select(_d("overall").alias("y"), *[_d(d).alias(d) for d in DIMENSION_COLUMNS]),
+        DIMENSION_COLUMNS, "dimension", "x", [F.col("y")],
+    ).where(F.col("x").isNotNull())
+    grouped = long.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr("x", "y").alias("r"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+    )
     defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r")
-    return long.select(
+    names = spark_names(reviews, DIMENSION_COLUMNS, "dimension")
+    return names.join(grouped, "dimension", "left").select(
         "dimension",
-        F.col("n").cast("bigint").alias("n"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         F.when(defined, F.col("r")).alias("correlation"),
     )
 
 
+def spark_names(like: DataFrame, names: list[str], key: str) -> DataFrame:
+    """A small frame listing ``names``, so names with no rows still appear."""
+    return like.sparkSession.createDataFrame([(n,) for n in names], f"{key} string")
+
+
 DIMENSION_CORRELATION_SQL = " UNION ALL ".join(
     f"""SELECT '{d}' AS dimension, COUNT(*) AS n,
        CASE WHEN COUNT(*) >= 2 AND VAR_POP(CAST({d} AS DOUBLE)) > 0
@@ -217,30 +220,22 @@ FROM reviews GROUP BY neighborhood
 
 
 def ingredient_frequency(reviews: DataFrame) -> DataFrame:
-    """How often each ingredient flag is present, absent or neither.
-
-    All 35 flags are counted in one scan and one global aggregate, then
-    turned into one row per ingredient.
-    """
-    aggs = []
-    for f in FLAG_COLUMNS:
-        aggs += [
-            F.count(F.when(F.col(f) == P.PRESENT, 1)).alias(f"{f}__present"),
-            F.count(F.when(F.col(f) == P.ABSENT, 1)).alias(f"{f}__absent"),
-        ]
-    wide = reviews.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    long = _unpivot(
-        wide.select("*", *[F.col("rows").alias(f"{f}__rows") for f in FLAG_COLUMNS]),
-        FLAG_COLUMNS,
-        ["present", "absent", "rows"],
-        "ingredient",
+    """How often each ingredient flag is present, absent or neither."""
+    long = _long(reviews, FLAG_COLUMNS, "ingredient", "flag", [])
+    grouped = long.groupBy("ingredient").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("flag") == P.PRESENT).alias("present"),
+        F.count_if(F.col("flag") == P.ABSENT).alias("absent"),
     )
     known = F.col("present") + F.col("absent")
-    return long.select(
+    names = spark_names(reviews, FLAG_COLUMNS, "ingredient")
+    # Every review yields one row per ingredient, so "rows" is the table size.
+    return names.join(grouped, "ingredient", "left").select(
         "ingredient",
-        "present",
-        "absent",
-        (F.col("rows") - known).alias("other"),
+        F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+        F.coalesce("absent", F.lit(0)).cast("bigint").alias("absent"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("present", F.lit(0)) - F.coalesce("absent", F.lit(0)))
+        .cast("bigint").alias("other"),
         F.when(known > 0, F.col("present").cast("double") / known).alias("present_share"),
     )
 
@@ -260,19 +255,26 @@ FROM reviews"""
 
 def ingredient_overall_lift(reviews: DataFrame) -> DataFrame:
     """Per ingredient: mean overall with it, without it, and the difference."""
-    rated = reviews.where(F.col("overall").isNotNull())
-    aggs = []
-    for f in FLAG_COLUMNS:
-        aggs += [
-            F.count(F.when(F.col(f) == P.PRESENT, 1)).alias(f"{f}__n_with"),
-            F.avg(F.when(F.col(f) == P.PRESENT, _d("overall"))).alias(f"{f}__avg_with"),
-            F.count(F.when(F.col(f) == P.ABSENT, 1)).alias(f"{f}__n_without"),
-            F.avg(F.when(F.col(f) == P.ABSENT, _d("overall"))).alias(f"{f}__avg_without"),
-        ]
-    long = _unpivot(
-        rated.agg(*aggs), FLAG_COLUMNS, ["n_with", "avg_with", "n_without", "avg_without"], "ingredient"
-    )
-    return long.withColumn("lift", F.col("avg_with") - F.col("avg_without"))
+    rated = reviews.where(F.col("overall").isNotNull()).select(
+        _d("overall").alias("overall"), *FLAG_COLUMNS
+    )
+    long = _long(rated, FLAG_COLUMNS, "ingredient", "flag", [F.col("overall")])
+    has, lacks = F.col("flag") == P.PRESENT, F.col("flag") == P.ABSENT
+    grouped = long.where(has | lacks).groupBy("ingredient").agg(
+        F.count_if(has).alias("n_with"),
+        F.avg(F.when(has, F.col("overall"))).alias("avg_with"),
+        F.count_if(lacks).alias("n_without"),
+        F.avg(F.when(lacks, F.col("overall"))).alias("avg_without"),
+    )
+    names = spark_names(reviews, FLAG_COLUMNS, "ingredient")
+    return names.join(grouped, "ingredient", "left").select(
+        "ingredient",
+        F.coalesce("n_with", F.lit(0)).cast("bigint").alias("n_with"),
+        "avg_with",
+        F.coalesce("n_without", F.lit(0)).cast("bigint").alias("n_without"),
+        "avg_without",
+        (F.col("avg_with") - F.col("avg_without")).alias("lift"),
+    )
 
 
 INGREDIENT_OVERALL_LIFT_SQL = " UNION ALL ".join(
