@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import predicates as P
 from reviewlake.functions.scalars import combined_rating as combined_expr
 from reviewlake.functions.scalars import expected_average, packed_review_columns
-from reviewlake.operators.topk import tie_break, top_k, top_k_distinct
+from reviewlake.operators.topk import boundary_filter, tie_break, top_k, top_k_distinct
 from reviewlake.schemas import MEAT_FLAGS
 from reviewlake.sources.catalog import read_table
 
@@ -93,16 +93,22 @@ def top_combined_rating(ratings: DataFrame, reviews: DataFrame, k: int = 3) -> D
     """The k highest stored combined ratings with shop name and neighborhood.
 
     Only ratings rows whose average can reach the top k distinct tuples are
-    joined; see :mod:`reviewlake.operators.topk`.
+    kept (see :mod:`reviewlake.operators.topk`), and reviews are first
+    semi-joined to those rows' ids, so the outer join never shuffles the
+    whole review table for a handful of ratings; AQE broadcasts the id list
+    once its runtime size is known to be small.
     """
-    joined = ratings_joined(ratings, reviews).select(
+    candidates = ratings.where(boundary_filter(ratings.select("average"), "average", k, ascending=False))
+    ids = candidates.where(F.col("id_number").isNotNull()).select("id_number").distinct()
+    matching = reviews.join(ids, reviews.id == ids.id_number, "left_semi")
+    joined = ratings_joined(candidates, matching).select(
         F.col("r.location").alias("location"),
         F.col("r.average").alias("average"),
         F.col("v.neighborhood").alias("neighborhood"),
     )
-    return top_k_distinct(
-        joined, "average", k, ascending=False, values=ratings.select("average")
-    )
+    return joined.distinct().orderBy(
+        F.desc_nulls_last("average"), *tie_break(["location", "neighborhood"])
+    ).limit(k)
 
 
 TOP_COMBINED_RATING_SQL = """
