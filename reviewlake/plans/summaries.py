@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import predicates as P
+from reviewlake.operators.ranking import rank_descending
 from reviewlake.schemas import DIMENSION_COLUMNS, FLAG_COLUMNS, MEAT_FLAGS
 from reviewlake.sources.catalog import read_table
 
@@ -74,19 +75,17 @@ def shop_rank_in_neighborhood(reviews: DataFrame) -> DataFrame:
     """Rank shops within each neighborhood by mean overall, ties sharing a rank.
 
     Rows are first reduced to one per (neighborhood, shop) pair with partial
-    aggregation; the rank window then sorts pairs, whose number is bounded by
-    the number of shops rather than the number of reviews.
+    aggregation; the pairs are then ranked by
+    :func:`reviewlake.operators.ranking.rank_descending`, which spreads a
+    neighborhood with many shops over many tasks.
     """
-    from pyspark.sql import Window
-
     pairs = reviews.where(
         F.col("neighborhood").isNotNull() & F.col("location").isNotNull() & F.col("overall").isNotNull()
     ).groupBy("neighborhood", "location").agg(
         F.avg(_d("overall")).alias("avg_overall"),
         F.count(F.lit(1)).alias("reviews_count"),
     )
-    w = Window.partitionBy("neighborhood").orderBy(F.desc("avg_overall"))
-    return pairs.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_descending(pairs, "neighborhood", "avg_overall")
 
 
 SHOP_RANK_IN_NEIGHBORHOOD_SQL = """

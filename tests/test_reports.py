@@ -199,3 +199,19 @@ def test_name_keys_are_stable(spark, sf001):
     from reviewlake.functions.scalars import name_key
 
     assert again.where(name_key("location") != F.col("name_key")).count() == 0
+
+
+def test_distributed_rank_matches_sql_rank(spark):
+    import random
+
+    import pandas as pd
+
+    from reviewlake.operators.ranking import rank_descending
+
+    rng = random.Random(3)
+    rows = [("hot" if i % 10 else f"g{i % 7}", i, float(rng.randint(0, 40))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k bigint, v double")
+    got = {r.k: r.rank for r in rank_descending(df, "g", "v", parts=8).collect()}
+    frame = pd.DataFrame(rows, columns=["g", "k", "v"])
+    frame["r"] = frame.groupby("g").v.rank(method="min", ascending=False).astype(int)
+    assert got == dict(zip(frame.k, frame.r))
