@@ -13,8 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from datadirs import data_root
 
 
 @pytest.fixture(scope="session")

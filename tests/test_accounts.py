@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import change_reason, replay_changes
-from conftest import data_root
+from datadirs import data_root
 from reviewlake.plans import accounts as A
 from reviewlake.sources import catalog as C
 

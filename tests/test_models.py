@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from datadirs import data_root
 from reviewlake.plans import models
 
 

@@ -58,7 +58,7 @@ WITH_SQL = [
 def test_matches_reference_sql(spark, module, name, ordered, folder):
     import os
 
-    from conftest import data_root
+    from datadirs import data_root
 
     data_dir = os.path.join(data_root(), folder)
     df = getattr(module, f"run_{name}")(spark, data_dir)

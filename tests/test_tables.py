@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from datadirs import data_root
 from reviewlake.plans import history, maintenance, summaries
 from reviewlake.sources import catalog as C
 
