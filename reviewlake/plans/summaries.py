@@ -337,6 +337,27 @@ FROM reviews WHERE date IS NOT NULL GROUP BY 1
 """
 
 
+def shop_quarterly_trend(reviews: DataFrame) -> DataFrame:
+    """Per shop and calendar quarter: reviews, mean overall and mean cost.
+
+    Shows which shops are getting better or worse over time; rows without a
+    shop name or a date take no part.
+    """
+    dated = reviews.where(F.col("location").isNotNull() & F.col("date").isNotNull())
+    return dated.groupBy("location", F.trunc("date", "quarter").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("reviews_count"),
+        F.avg(_d("overall")).alias("avg_overall"),
+        F.avg(_d("cost")).alias("avg_cost"),
+    )
+
+
+SHOP_QUARTERLY_TREND_SQL = """
+SELECT location, CAST(date_trunc('quarter', date) AS DATE) AS quarter, COUNT(*) AS reviews_count,
+       AVG(CAST(overall AS DOUBLE)) AS avg_overall, AVG(CAST(cost AS DOUBLE)) AS avg_cost
+FROM reviews WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # The menu questions, answered as worded --------------------------------------
 
 
@@ -568,3 +589,7 @@ def run_worst_meatless_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_normalize_restaurant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_restaurant_names(_reviews(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
+
+
+def run_shop_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_quarterly_trend(_reviews(spark, data_dir))

@@ -12,7 +12,7 @@ from datadirs import data_root
 from reviewlake.plans import models
 
 
-def _exact_ridge(rv: pd.DataFrame) -> pd.Series:
+def _exact_ridge(rv: pd.DataFrame, reviewers: bool = False) -> pd.Series:
     r = rv[rv.location.notna() & rv.reviewer.notna() & rv.overall.notna()]
     shops = r.location.astype("category")
     people = r.reviewer.astype("category")
@@ -30,6 +30,8 @@ def _exact_ridge(rv: pd.DataFrame) -> pd.Series:
     for a in range(3):
         np.add.at(rhs, rows[:, a], y)
     x = np.linalg.solve(mat, rhs)
+    if reviewers:
+        return pd.Series(x[1 + ns:], index=people.cat.categories)
     return pd.Series(x[0] + x[1:1 + ns], index=shops.cat.categories)
 
 
@@ -39,6 +41,10 @@ def test_ridge_matches_direct_solve(spark, sf0001):
     got = models.run_reviewer_adjusted_quality(spark, sf0001).toPandas().set_index("location")
     assert set(got.index) == set(exact.index)
     assert (got.adjusted_score - exact.reindex(got.index)).abs().max() < 1e-3
+    harsh = models.run_reviewer_harshness(spark, sf0001).toPandas().set_index("reviewer")
+    exact_b = _exact_ridge(rv, reviewers=True)
+    assert set(harsh.index) == set(exact_b.index)
+    assert (harsh.reviewer_effect - exact_b.reindex(harsh.index)).abs().max() < 1e-3
 
 
 def _auc(labels, scores):
