@@ -281,9 +281,17 @@ WHERE action IS NULL OR action NOT IN ('update', 'delete', 'add') OR username IS
 # Entry points over a folder of Parquet tables ------------------------------
 
 
-def _working_accounts(spark: SparkSession, data_dir: str) -> str:
+def _working_accounts(spark: SparkSession, data_dir: str, appends: bool = False) -> str:
+    """An accounts table in a new database over the folder's accounts.
+
+    Jobs that replace the table attach the folder's data in place (the new
+    version is written to the database's own folder); jobs that append work
+    on a copy, so the folder is never written.
+    """
     database = C.open_database(spark)
-    return C.copy_in(spark, database, "accounts", C.read_table(spark, data_dir, "accounts"))
+    if appends:
+        return C.copy_in(spark, database, "accounts", C.read_table(spark, data_dir, "accounts"))
+    return C.attach(spark, database, "accounts", f"{data_dir.rstrip('/')}/accounts.parquet")
 
 
 def run_login_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +307,7 @@ def run_delete_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_add_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_account(spark, _working_accounts(spark, data_dir), "admin", "verde123")
+    return add_account(spark, _working_accounts(spark, data_dir, appends=True), "admin", "verde123")
 
 
 def run_quarantine_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,13 @@ def rewrite_table(spark: SparkSession, table: str, compute) -> DataFrame:
 
 
 def _working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table in a new database reading the folder's data in place.
+
+    These jobs only replace the table, and a replacement is written to the
+    new database's folder, so the data folder is never written.
+    """
     database = C.open_database(spark)
-    return C.copy_in(spark, database, name, C.read_table(spark, data_dir, name))
+    return C.attach(spark, database, name, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def run_dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

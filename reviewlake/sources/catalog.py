@@ -16,7 +16,6 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -93,11 +92,14 @@ def _database_location(spark: SparkSession, database: str) -> str:
     raise ValueError(f"database {database} has no location")
 
 
-_VERSION = re.compile(r"\.v[0-9a-f]{12}$")
+def _next_version(spark: SparkSession, table: str) -> str:
+    """A new version folder for ``table``, inside its database's folder.
 
-
-def _next_version(location: str) -> str:
-    return f"{_VERSION.sub('', location)}.v{uuid.uuid4().hex[:12]}"
+    Versions never go next to the current data, which may be a read-only
+    source the table was attached to.
+    """
+    database, name = table.split(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    return f"{_database_location(spark, database)}/{name}.v{uuid.uuid4().hex[:12]}"
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -113,8 +115,7 @@ def create_table(
     spark: SparkSession, table: str, rows: DataFrame | None, schema: T.StructType
 ) -> None:
     """Create ``table`` holding ``rows`` (or no rows) in a new version folder."""
-    database, name = table.split(".", 1)
-    location = _next_version(f"{_database_location(spark, database)}/{name}")
+    location = _next_version(spark, table)
     if rows is not None:
         _conform(rows, schema).write.mode("errorifexists").parquet(location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
@@ -149,13 +150,24 @@ def replace_table(
     write leaves the table untouched.
     """
     current = spark.table(table)
-    location = _next_version(table_location(spark, table))
+    location = _next_version(spark, table)
     _conform(compute(current), current.schema).write.mode("errorifexists").parquet(location)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def attach(spark: SparkSession, database: str, name: str, path: str) -> str:
+    """A table ``database.name`` reading the Parquet data at ``path`` in place.
+
+    Safe for jobs that only read it or replace it (a replacement is written
+    to a new folder of the database); appends would write into ``path``.
+    """
+    table = f"{database}.{name}"
+    spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
+    return table
+
+
 def copy_in(spark: SparkSession, database: str, name: str, rows: DataFrame) -> str:
     """Create ``database.name`` holding ``rows``; returns the qualified name."""
     table = f"{database}.{name}"
@@ -165,6 +177,7 @@ def copy_in(spark: SparkSession, database: str, name: str, rows: DataFrame) -> s
 
 __all__ = [
     "append_rows",
+    "attach",
     "copy_in",
     "create_if_absent",
     "create_table",
