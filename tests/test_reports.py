@@ -1,4 +1,4 @@
-"""Reports and summaries against their reference SQL, plus hand-made edge rows."""
+"""Reports and summaries against their SQL definitions, plus hand-made edge rows."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ WITH_SQL = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name,ordered", WITH_SQL, ids=[w[1] for w in WITH_SQL])
-def test_matches_reference_sql(spark, module, name, ordered, folder):
+def test_matches_sql_definition(spark, module, name, ordered, folder):
     import os
 
     from datadirs import data_root
