@@ -45,7 +45,7 @@ def fit_two_way_ridge(
     penalty: float = 1.0,
     tol: float = 1e-8,
     max_iter: int = 500,
-    broadcast_rows: int = 2_000_000,
+    broadcast_rows: int = 200_000,
 ) -> RidgeFit:
     """Fit the model on cells (row_key, col_key, n, sy); keys are strings."""
     spark = cells.sparkSession
