@@ -3,12 +3,13 @@
 The change log lands as Parquet files in change_id order and is read with
 Structured Streaming's file source. Each micro-batch, in ``foreachBatch``:
 
-1. keeps one row per change_id and drops change_ids seen by earlier
-   batches (replays), using the batch-partitioned register of seen ids;
+1. gets one row per change_id: replays are dropped before the batch by the
+   stream's own ``dropDuplicates("change_id")``, whose seen ids live in
+   Spark's checkpointed state store;
 2. writes the changes that cannot be applied to the quarantine folder;
 3. applies the valid ones, in change_id order, to the accounts state left by
    the previous batch (:func:`reviewlake.plans.accounts.apply_changes`);
-4. writes the new state and the seen ids under the batch id, overwriting,
+4. writes the new state and a finished marker under the batch id, overwriting,
    and points the accounts catalog table at the new state.
 
 Batches run one after another with consecutive ids, so batch ``N`` starts
@@ -33,7 +34,6 @@ from reviewlake.schemas import ACCOUNT_CHANGE_COLUMNS, struct
 from reviewlake.streaming.deliveries import StreamLayout, _earlier_batches, run_batch_writer
 
 CHANGE_SCHEMA = struct(ACCOUNT_CHANGE_COLUMNS)
-SEEN_SCHEMA = struct([("change_id", "bigint")])
 DONE_SCHEMA = struct([("finished", "bigint")])
 
 
@@ -65,13 +65,10 @@ def start_account_changes(
     given, is a catalog table that is pointed at each new state.
     """
     layout = StreamLayout(root)
-    seen_root = f"{root}/seen"
     quarantine_root = f"{root}/quarantine"
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        seen = _earlier_batches(session, seen_root, SEEN_SCHEMA, batch_id)
-        fresh = batch.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
-        fresh = fresh.persist()
+        fresh = batch.persist()
         problems = fresh.select(
             "change_id", "changed_at", "action", "username", change_problem().alias("reason")
         ).where(F.col("reason").isNotNull())
@@ -82,7 +79,6 @@ def start_account_changes(
             before = session.read.schema(ACCOUNTS_SCHEMA).parquet(_state_path(layout, batch_id - 1))
         after = apply_changes(session, before, fresh.where(change_problem().isNull()), order=("change_id",))
         after.write.mode("overwrite").parquet(_state_path(layout, batch_id))
-        fresh.select("change_id").write.mode("overwrite").parquet(layout.batch_path(seen_root, batch_id))
         fresh.unpersist()
         session.createDataFrame([(batch_id,)], DONE_SCHEMA).write.mode("overwrite").parquet(
             layout.batch_path(f"{root}/done", batch_id)
@@ -90,7 +86,7 @@ def start_account_changes(
         if table:
             _point_table(session, table, _state_path(layout, batch_id))
 
-    stream = read_change_stream(spark, landing, files_per_batch)
+    stream = read_change_stream(spark, landing, files_per_batch).dropDuplicates(["change_id"])
     return run_batch_writer(spark, stream, layout, handle, available_now)
 
 
