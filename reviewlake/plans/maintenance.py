@@ -34,6 +34,16 @@ def without_copies(reviews: DataFrame) -> DataFrame:
     return reviews.where(~header).distinct()
 
 
+def _dedupe_sql() -> str:
+    from reviewlake.plans.loading import _packed_review_sql
+
+    packed = _packed_review_sql(lambda i, name, kind: name)
+    return (
+        f"SELECT DISTINCT {packed} FROM reviews "
+        "WHERE NOT (id IS NULL AND location IS NOT DISTINCT FROM 'Location')"
+    )
+
+
 def dedupe_reviews(spark: SparkSession, table: str) -> DataFrame:
     """Replace ``table`` with its distinct non-header rows."""
     return C.replace_table(spark, table, without_copies)
@@ -69,6 +79,9 @@ def merged_reviews(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*REVIEW_NAMES))
 
 
+DEDUPE_REVIEWS_SQL = _dedupe_sql()
+
+
 def upsert_review_lines(spark: SparkSession, table: str, lines: DataFrame) -> DataFrame:
     """Merge delivered review lines into ``table`` by review id."""
     return C.replace_table(spark, table, lambda current: merged_reviews(current, lines))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from reviewlake.plans import accounts, history, loading, reports, summaries
+from reviewlake.plans import accounts, history, loading, maintenance, reports, summaries
 from reviewlake.schemas import REVIEW_COLUMNS, struct
 
 WITH_SQL = [
@@ -51,6 +51,9 @@ WITH_SQL = [
     (accounts, "add_account", False),
     (history, "list_query_history", False),
     (loading, "load_rating_lines", False),
+    (loading, "load_review_lines", False),
+    (loading, "initial_load", False),
+    (maintenance, "dedupe_reviews", False),
 ]
 
 
