@@ -19,7 +19,8 @@ changes after it appeared:
 
 So instead of replaying the log per user (which would put a busy user's
 whole history into one task), every row and every update looks up its next
-update with a window over (user, password), and the chains are resolved by
+update with the same (user, password) among range partitions
+(:mod:`reviewlake.operators.successor`), and the chains are resolved by
 pointer doubling: each round joins the update table to itself and halves
 the remaining chain lengths, so a chain of length L costs about log2(L)
 joins. Account rows are first collapsed to (user, password, count) and
@@ -28,10 +29,11 @@ expanded back at the end, so repeats are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import predicates as P
+from reviewlake.operators.successor import next_target
 from reviewlake.schemas import ACCOUNT_COLUMNS, struct
 from reviewlake.sources import catalog as C
 
@@ -184,14 +186,15 @@ def apply_changes(
             )
         )
     )
-    w = (
-        Window.partitionBy("username", "pw")
-        .orderBy(F.asc_nulls_first("seq"), F.asc("kind"))
-        .rowsBetween(1, Window.unboundedFollowing)
+    # Rows with no user or no password can never be hit by an update.
+    keyed = events.where(F.col("username").isNotNull() & F.col("pw").isNotNull())
+    unkeyed = events.where(F.col("username").isNull() | F.col("pw").isNull()).withColumn(
+        "next_update", F.lit(None).cast("bigint")
     )
-    nxt = F.first(F.when(F.col("kind") == START, F.col("e")), ignorenulls=True).over(w)
-    linked = events.withColumn("next_update", nxt).where(F.col("kind") != START)
-    linked = linked.checkpoint()
+    linked = next_target(
+        keyed, ["username", "pw"], ["seq", "kind"], F.col("kind") == START, F.col("e"), "next_update"
+    )
+    linked = linked.unionByName(unkeyed).where(F.col("kind") != START)
 
     chains = linked.where(F.col("kind") == END).select(
         "e", F.col("next_update").alias("nxt"), F.col("pw").alias("fin")

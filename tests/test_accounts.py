@@ -91,3 +91,27 @@ def test_failed_rewrite_leaves_table(spark):
     with pytest.raises(Exception):
         C.replace_table(spark, table, broken)
     assert _rows(spark.table(table)) == Counter({("a", "x"): 1, ("b", "y"): 1})
+
+
+def test_next_target_across_partitions(spark):
+    import random
+
+    from reviewlake.operators.successor import next_target
+
+    rng = random.Random(5)
+    # Made-up events: one hot key with most rows, a few small keys.
+    rows = [("hot" if i % 5 else f"k{i % 3}", "p", i, rng.random() < 0.2) for i in range(4000)]
+    df = spark.createDataFrame(rows, "u string, pw string, pos bigint, is_target boolean")
+    got = {r.pos: r.nxt for r in next_target(
+        df, ["u", "pw"], ["pos"], F.col("is_target"), F.col("pos"), "nxt", parts=8).collect()}
+    expected = {}
+    by_key: dict[str, list] = {}
+    for u, _, pos, target in sorted(rows, key=lambda r: r[2]):
+        by_key.setdefault(u, []).append((pos, target))
+    for seq in by_key.values():
+        following = None
+        for pos, target in reversed(seq):
+            expected[pos] = following
+            if target:
+                following = pos
+    assert got == expected
