@@ -307,7 +307,7 @@ def reviewer_summary(reviews: DataFrame) -> DataFrame:
     return pairs.groupBy("reviewer").agg(
         F.sum("n").alias("reviews_count"),
         F.count("location").alias("shops"),
-        (F.sum("s") / F.sum("c")).alias("avg_overall"),
+        F.try_divide(F.sum("s"), F.sum("c")).alias("avg_overall"),
         F.min("d0").alias("first_date"),
         F.max("d1").alias("last_date"),
     )
@@ -380,9 +380,9 @@ def top_neighborhoods_combined_rating(
     ).groupBy("id", "neighborhood").agg(F.count(F.lit(1)).alias("m"))
     pairs = rated.join(places, "id")
     grouped = pairs.groupBy("neighborhood").agg(
-        (F.sum(F.col("average") * F.col("m")) / F.sum(F.when(F.col("average").isNotNull(), F.col("m")))).alias(
-            "avg_rating"
-        ),
+        F.try_divide(
+            F.sum(F.col("average") * F.col("m")), F.sum(F.when(F.col("average").isNotNull(), F.col("m")))
+        ).alias("avg_rating"),
         F.sum("m").alias("ratings_count"),
     )
     return (

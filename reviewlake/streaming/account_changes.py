@@ -31,7 +31,7 @@ from reviewlake.plans.accounts import (
     change_problem,
 )
 from reviewlake.schemas import ACCOUNT_CHANGE_COLUMNS, struct
-from reviewlake.streaming.deliveries import StreamLayout, _earlier_batches, run_batch_writer
+from reviewlake.streaming.deliveries import StreamLayout, read_batches_before, run_batch_writer
 
 CHANGE_SCHEMA = struct(ACCOUNT_CHANGE_COLUMNS)
 DONE_SCHEMA = struct([("finished", "bigint")])
@@ -100,7 +100,7 @@ def _point_table(spark: SparkSession, table: str, location: str) -> None:
 
 def latest_batch(spark: SparkSession, root: str) -> int | None:
     """The id of the last batch that finished writing its state, if any."""
-    done = _earlier_batches(spark, f"{root}/done", DONE_SCHEMA, 2**62)
+    done = read_batches_before(spark, f"{root}/done", DONE_SCHEMA, 2**62)
     return done.agg(F.max("finished")).first()[0]
 
 
@@ -113,4 +113,4 @@ def read_accounts(spark: SparkSession, root: str, initial_accounts: DataFrame) -
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _earlier_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, 2**62)
+    return read_batches_before(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, 2**62)

@@ -71,7 +71,7 @@ class StreamLayout:
         return f"{base}/{BATCH}={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:
+def read_batches_before(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (none before the first)."""
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType(), True)])
     try:
@@ -91,7 +91,7 @@ def first_delivery_lines(spark: SparkSession, batch: DataFrame, layout: StreamLa
     while any later delivery is ignored. A new file name's first delivery is
     its earliest arrival in this batch. Returns (lines, new register rows).
     """
-    registered = _earlier_batches(spark, layout.register, REGISTER_SCHEMA, batch_id).select(
+    registered = read_batches_before(spark, layout.register, REGISTER_SCHEMA, batch_id).select(
         "file_name", F.col("first_arrival").alias("registered_arrival")
     )
     decided = (
@@ -181,7 +181,7 @@ def start_file_loader(
 def read_output(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything a stream job has written so far, without the batch column."""
     layout = StreamLayout(root)
-    return _earlier_batches(spark, layout.output, schema, 2**62)
+    return read_batches_before(spark, layout.output, schema, 2**62)
 
 
 def start_running_totals(

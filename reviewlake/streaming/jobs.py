@@ -80,7 +80,7 @@ def read_shop_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per shop: reviews so far and their mean overall rating."""
     partials = D.read_output(spark, root, SHOP_PARTIAL_SCHEMA)
     return partials.groupBy("location").agg(
-        F.sum("n").alias("reviews_count"), (F.sum("overall_sum") / F.sum("n")).alias("avg_overall")
+        F.sum("n").alias("reviews_count"), F.try_divide(F.sum("overall_sum"), F.sum("n")).alias("avg_overall")
     )
 
 
