@@ -5,15 +5,19 @@
 * ``upsert_review_lines`` merges newly delivered review lines by review id.
 * ``fix_rating_averages`` (the ``rewrite_table`` job) recomputes combined
   averages that disagree with their scores.
+* ``update_rows`` / ``delete_rows`` change or remove the rows of any table
+  that meet a condition.
 
-All three replace their table through
+All of them replace their table through
 :func:`reviewlake.sources.catalog.replace_table`, so readers see the old
 table or the new one and a failed job leaves the old one in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.scalars import expected_average, packed_review_columns
@@ -94,6 +98,27 @@ def fixed_averages(ratings: DataFrame, tolerance: float = 0.001) -> DataFrame:
     return ratings.withColumn("average", F.when(off, expected.cast("float")).otherwise(F.col("average")))
 
 
+def update_rows(spark: SparkSession, table: str, condition: Column, values: Mapping[str, object]) -> DataFrame:
+    """Set columns to new values in every row where ``condition`` is true.
+
+    A false or NULL condition leaves the row as it is. Values travel as
+    literals, never as SQL text.
+    """
+    hit = F.coalesce(condition, F.lit(False))
+
+    def change(df: DataFrame) -> DataFrame:
+        return df.withColumns(
+            {c: F.when(hit, F.lit(v).cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, v in values.items()}
+        )
+
+    return C.replace_table(spark, table, change)
+
+
+def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame:
+    """Remove every row where ``condition`` is true; unknown (NULL) keeps the row."""
+    return C.replace_table(spark, table, lambda df: df.where(~F.coalesce(condition, F.lit(False))))
+
+
 def rewrite_table(spark: SparkSession, table: str, compute) -> DataFrame:
     """Replace ``table`` with ``compute(table)``; readers see old or new."""
     return C.replace_table(spark, table, compute)

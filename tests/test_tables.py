@@ -88,3 +88,22 @@ def test_adhoc_sql_binds_values(spark, sf0001):
                             {"n": "a' OR '1'='1"})
     assert got.first().n == 0
     assert spark.catalog.currentDatabase() != database
+
+
+def test_update_and_delete_by_condition(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    database = C.open_database(spark)
+    # Made-up accounts; two share a password, one has no name.
+    rows = spark.createDataFrame([("a", "pw"), ("b", "pw"), ("c", "x"), (None, "pw")], "username string, password string")
+    table = C.copy_in(spark, database, "accounts", rows)
+    by_value = maintenance.update_rows(spark, table, F.col("password") == "pw", {"password": "new"})
+    assert Counter(tuple(r) for r in by_value.collect()) == Counter(
+        {("a", "new"): 1, ("b", "new"): 1, ("c", "x"): 1, (None, "new"): 1})
+    by_key = maintenance.update_rows(spark, table, F.col("username") == "a", {"password": "only-a"})
+    assert Counter(tuple(r) for r in by_key.collect()) == Counter(
+        {("a", "only-a"): 1, ("b", "new"): 1, ("c", "x"): 1, (None, "new"): 1})
+    kept = maintenance.delete_rows(spark, table, F.col("username").isin("b", "zz"))
+    assert Counter(tuple(r) for r in kept.collect()) == Counter({("a", "only-a"): 1, ("c", "x"): 1, (None, "new"): 1})
