@@ -169,10 +169,12 @@ def start_file_loader(
         create_output_table(spark, table, schema, layout.output)
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         lines, firsts = first_delivery_lines(session, batch, layout, batch_id)
         rows = parse(lines).select([F.col(f.name).cast(f.dataType) for f in schema])
         rows.write.mode("overwrite").parquet(layout.batch_path(layout.output, batch_id))
         firsts.write.mode("overwrite").parquet(layout.batch_path(layout.register, batch_id))
+        batch.unpersist()
         _refresh(session, table)
 
     return run_batch_writer(spark, read_line_stream(spark, landing, files_per_batch), layout, handle, available_now)
@@ -203,9 +205,11 @@ def start_running_totals(
     layout = StreamLayout(root)
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         lines, firsts = first_delivery_lines(session, batch, layout, batch_id)
         totals = partial(parse(lines)).select([F.col(f.name).cast(f.dataType) for f in partial_schema])
         totals.write.mode("overwrite").parquet(layout.batch_path(layout.output, batch_id))
         firsts.write.mode("overwrite").parquet(layout.batch_path(layout.register, batch_id))
+        batch.unpersist()
 
     return run_batch_writer(spark, read_line_stream(spark, landing, files_per_batch), layout, handle, available_now)
