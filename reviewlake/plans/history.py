@@ -108,6 +108,20 @@ SAMPLE_STATEMENT = (
 )
 
 
+# What the sample statement computes, with its value written in.
+ADHOC_SQL_SQL = (
+    "SELECT neighborhood, COUNT(*) AS reviews_count, AVG(overall) AS avg_overall "
+    "FROM reviews WHERE location <> 'Los Tres Palomos' GROUP BY neighborhood"
+)
+
+# A statement holding a quote, logged and run against the reviews.
+LOGGED_STATEMENT = "SELECT location, COUNT(*) AS n FROM reviews WHERE location = 'El Mar''s' GROUP BY location"
+
+LOG_AND_RUN_QUERY_SQL = (
+    "SELECT query FROM query_history UNION ALL SELECT '" + LOGGED_STATEMENT.replace("'", "''") + "'"
+)
+
+
 def run_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     database = attach_tables(spark, data_dir)
     return adhoc_sql(spark, SAMPLE_STATEMENT, database, {"skipped": "Los Tres Palomos"})
@@ -116,8 +130,7 @@ def run_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_and_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
     database = attach_tables(spark, data_dir, ("reviews", "ratings", "accounts"))
     history = C.copy_in(spark, database, "query_history", C.read_table(spark, data_dir, "query_history"))
-    statement = "SELECT location, COUNT(*) AS n FROM reviews WHERE location = 'El Mar''s' GROUP BY location"
-    return log_and_run_query(spark, history, statement, database)
+    return log_and_run_query(spark, history, LOGGED_STATEMENT, database)
 
 
 def run_list_query_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,16 @@ def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame
     return C.replace_table(spark, table, lambda df: df.where(~F.coalesce(condition, F.lit(False))))
 
 
+REWRITE_TABLE_SQL = """
+SELECT id_number, location, yelp, google,
+       CASE WHEN average IS NULL OR abs(CAST(average AS DOUBLE) - expected) > 0.001
+            THEN CAST(expected AS FLOAT) ELSE average END AS average
+FROM (SELECT *, CASE WHEN yelp IS NOT NULL AND google IS NOT NULL
+                     THEN (CAST(yelp AS DOUBLE) + CAST(google AS DOUBLE)) / 2 ELSE 0 END AS expected
+      FROM ratings) t
+"""
+
+
 def rewrite_table(spark: SparkSession, table: str, compute) -> DataFrame:
     """Replace ``table`` with ``compute(table)``; readers see old or new."""
     return C.replace_table(spark, table, compute)

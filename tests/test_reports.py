@@ -54,6 +54,9 @@ WITH_SQL = [
     (loading, "load_review_lines", False),
     (loading, "initial_load", False),
     (maintenance, "dedupe_reviews", False),
+    (maintenance, "rewrite_table", False),
+    (history, "adhoc_sql", False),
+    (history, "log_and_run_query", False),
 ]
 
 
