@@ -66,6 +66,8 @@ def start_account_changes(
     """
     layout = StreamLayout(root)
     quarantine_root = f"{root}/quarantine"
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(f"{quarantine_root}/batch=-1")
+    spark.createDataFrame([], DONE_SCHEMA).write.mode("ignore").parquet(f"{root}/done/batch=-1")
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.persist()

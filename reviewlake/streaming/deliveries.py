@@ -132,6 +132,11 @@ def run_batch_writer(
     return writer.start()
 
 
+def _seed(spark: SparkSession, base: str, schema) -> None:
+    """An empty batch ``-1`` under ``base``, so reads never meet a missing folder."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{base}/{BATCH}=-1")
+
+
 def _refresh(spark: SparkSession, table: str | None) -> None:
     if table:
         spark.catalog.recoverPartitions(table)
@@ -165,6 +170,8 @@ def start_file_loader(
     appended to the output folder (and the catalog ``table`` over it).
     """
     layout = StreamLayout(root)
+    _seed(spark, layout.register, REGISTER_SCHEMA)
+    _seed(spark, layout.output, schema)
     if table:
         create_output_table(spark, table, schema, layout.output)
 
@@ -203,6 +210,8 @@ def start_running_totals(
     batch id, so the current totals are the sum over stored batches.
     """
     layout = StreamLayout(root)
+    _seed(spark, layout.register, REGISTER_SCHEMA)
+    _seed(spark, layout.output, partial_schema)
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
