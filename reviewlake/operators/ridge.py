@@ -24,9 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.sources.catalog import new_work_path
@@ -107,31 +106,27 @@ def fit_two_way_ridge(
         )
         with_ap = v.join(aq, ["kind", "key"], "left").withColumn(
             "ap", F.coalesce(F.col("aq"), F.lit(0.0)) + F.lit(penalty) * F.col("p")
-        ).drop("aq")
-        # The matrix product is written out once; the sums the step needs
-        # (p.Ap for its length, pieces of the new residual norms, and the
-        # current residual) are observed during that same write.
+        ).drop("aq").persist(StorageLevel.MEMORY_AND_DISK)
+        # Everything the step needs, in one pass: p.Ap for the step length and
+        # the pieces from which the new residual norms follow algebraically.
         ap, r, d, pv = F.col("ap"), F.col("r"), F.col("diag"), F.col("p")
-        observed = Observation(f"cg_{uuid.uuid4().hex}")
-        with_ap.observe(
-            observed,
-            F.sum(F.when(F.col("kind") == ROW, ap - F.lit(penalty) * pv)).alias("ap_m"),
-            F.sum(pv * ap).alias("pap"),
-            F.sum(r * ap / d).alias("rad"),
-            F.sum(ap * ap / d).alias("aad"),
-            F.sum(r * r / d).alias("rz"),
-            F.sum(r * r).alias("rr"),
-        ).write.parquet(f"{work}/w{it}")
-        sums = observed.get
-        ap_m, s_pap, s_rad, s_aad, rz_v, rr_v = (
-            float(sums[k] or 0.0) for k in ("ap_m", "pap", "rad", "aad", "rz", "rr")
-        )
+        sums = with_ap.agg(
+            F.sum(F.when(F.col("kind") == ROW, ap - F.lit(penalty) * pv)),
+            F.sum(pv * ap),
+            F.sum(r * ap / d),
+            F.sum(ap * ap / d),
+            F.sum(r * r / d),
+            F.sum(r * r),
+        ).first()
+        ap_m, s_pap, s_rad, s_aad, rz_v, rr_v = (float(x or 0.0) for x in sums)
         # The current residual, exactly: stop once it is small enough.
         rz = rz_v + r_m * z_m
         if (rr_v + r_m * r_m) ** 0.5 <= tol * rhs_norm:
+            with_ap.unpersist()
             break
         p_ap = s_pap + p_m * ap_m
         if p_ap <= 0:
+            with_ap.unpersist()
             break
         alpha = rz / p_ap
         x_m += alpha * p_m
@@ -140,16 +135,17 @@ def fit_two_way_ridge(
         # r.z after the step, from sums already taken (Hestenes-Stiefel form).
         rz_new = max(rz_v - 2 * alpha * s_rad + alpha * alpha * s_aad, 0.0) + r_m * z_m
         beta = rz_new / rz if rz else 0.0
-        written = spark.read.parquet(f"{work}/w{it}")
-        new_r = F.col("r") - F.lit(alpha) * F.col("ap")
-        v = written.select(
+        z_new = (F.col("r") - F.lit(alpha) * F.col("ap")) / F.col("diag")
+        with_ap.select(
             "kind",
             "key",
             "diag",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            new_r.alias("r"),
-            (new_r / F.col("diag") + F.lit(beta) * F.col("p")).alias("p"),
-        )
+            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
+            (z_new + F.lit(beta) * F.col("p")).alias("p"),
+        ).write.parquet(f"{work}/v{it}")
+        with_ap.unpersist()
+        v = spark.read.parquet(f"{work}/v{it}")
         p_m = z_m + beta * p_m
     effects = v.select("kind", "key", F.col("x").alias("effect"))
     return RidgeFit(x_m, effects, it)
