@@ -145,7 +145,7 @@ def without_runs(text: Column, runs: Column) -> Column:
                 kept.append(line)
         return "" if len(gone) == at else "\n".join(kept)
 
-    return F.arrow_udf(cut, "string")(text, runs)
+    return F.arrow_udf(cut, "string").asNondeterministic()(text, runs)  # so that a later filter does not run it twice
 
 
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 40, sure_words: int = 50) -> DataFrame:
