@@ -78,14 +78,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     share one follow each other. ``docs`` must be a stored table that reads the
     same each time, since rows are told apart by their place.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = rows.select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = numbered.select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"))
+    # Both joins below need each text by its row and nothing else, so that one shuffle serves both.
+    rows = numbered.select("row", "text")
     linked = following_rows(sizes, [F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("row").alias("at")])
     half = F.floor(F.col("n_chars") / 2)
-    wanted = linked.select(F.col("next_row").alias("row"), F.col("row").alias("to"), half.cast("int").alias("half"), "n_chars")
+    wanted = linked.select(F.col("next_row").alias("row"), F.col("row").alias("to"), "doc_id", half.cast("int").alias("half"), "n_chars")
     # Each text travels to its row's task once; from there only a beginning and the marks go on.
     sent = rows.join(wanted, "row").select(
-        F.col("to").alias("row"), "half", "n_chars", F.substring("text", F.lit(1), F.col("half")).alias("beginning"), sentence_marks(F.col("text")).alias("next_marks")
+        F.col("to").alias("row"), "doc_id", "half", "n_chars", F.substring("text", F.lit(1), F.col("half")).alias("beginning"), sentence_marks(F.col("text")).alias("next_marks")
     )
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "beginning")
     both = rows.join(sent, "row").select("doc_id", "n_chars", "next_marks", merkle_tree(F.col("text")).alias("tree"), edited.alias("edited"))
