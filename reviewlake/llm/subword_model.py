@@ -8,12 +8,12 @@ forward recursion in log space. Pieces never reach over the start of a word,
 so that sum is a product over words, and each distinct word is worked out once.
 
 Words of the corpus are edges of the lattice too: a word seen ``c`` times among
-``N`` tokens, ``V`` of them distinct, has the probability ``c / (N + V)`` as a
-whole, and its cuts into pieces share ``V / (N + V)``, the part for new words.
+``N`` tokens, ``V`` of them distinct, has the probability ``c / (N + V + 1)`` as
+a whole, and cuts into pieces share what is left for new words.
 
 A plain word model with add-half smoothing serves as comparison. Word counts
-grow with the corpus: the most frequent ``head_words`` are sent to all tasks
-and the others are joined.
+grow with the corpus: scores of up to ``head_words`` frequent words are sent to
+all tasks and the others are joined.
 
 Texts are compared with A-Z in lower case. A text's tokens are its words and
 one end; a null text has the end alone. Repeated rows are scored each.
@@ -23,12 +23,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 from math import exp, log1p
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +59,9 @@ def ranked_pieces(path: str) -> dict[bytes, float]:
 class SubwordModel:
     """Log-probabilities of pieces, and of words as sums over all their segmentations."""
 
-    def __init__(self, pieces: dict[bytes, float], max_words: int = 800_000):
-        self.pieces, self.max_words = pieces, max_words
+    def __init__(self, pieces: dict[bytes, float]):
+        self.pieces = pieces
         self.begun = {name[:end] for name in pieces for end in range(1, len(name))}
-        self.words: dict[bytes, float] = {}
 
     def lattice(self, word: bytes) -> tuple[list[float], list[tuple[int, int, bytes, float]]]:
         """Forward recursion over a word.
@@ -93,13 +91,7 @@ class SubwordModel:
 
     def log_probability(self, word: bytes) -> float:
         """Of a word, or of ``END``."""
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= self.max_words:
-                self.words.clear()
-            spelled = word if word == END else b" " + word
-            found = self.words[word] = self.lattice(spelled)[0][-1]
-        return found
+        return self.lattice(word if word == END else b" " + word)[0][-1]
 
     def add_expected(self, word: bytes, totals: dict[bytes, float]) -> None:
         """Add to ``totals`` how often each piece is expected in ``word``."""
@@ -115,14 +107,22 @@ class SubwordModel:
 
 
 def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
-    """(word, n) over all of ``docs`` (text), counted in the scan's tasks first; ends included."""
+    """(word, n) for every word of ``docs`` (text, learn), ends included.
+
+    ``n`` counts only rows where ``learn`` is true; words of the others alone
+    have 0. Words are counted in the scan's tasks first.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+        counts: Counter[bytes] = Counter({END: 0})
         for batch in batches:
-            for text in byte_texts(batch.column("text")):
-                counts.update(text.lower().split())
-                counts[END] += 1
+            for text, learn in zip(byte_texts(batch.column("text")), batch.column("learn").to_pylist()):
+                words = text.lower().split()
+                if learn:
+                    counts.update(words)
+                    counts[END] += 1
+                else:
+                    counts.update(dict.fromkeys(words, 0))
                 if len(counts) > flush_words:
                     yield table(counts)
                     counts.clear()
@@ -131,11 +131,11 @@ def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
     def table(counts: Counter[bytes]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-    return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text", "learn").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def learn_pieces(counts: DataFrame, pieces: dict[bytes, float], rounds: int = 2, prior: float = 0.1) -> dict[bytes, float]:
-    """``pieces`` with log-probabilities estimated on every distinct word of ``counts``.
+    """``pieces`` with log-probabilities estimated on every distinct word with a count.
 
     Each piece gets ``prior`` occurrences more than expected. The driver
     receives one number for each piece of the vocabulary.
@@ -150,76 +150,105 @@ def learn_pieces(counts: DataFrame, pieces: dict[bytes, float], rounds: int = 2,
                     model.add_expected(word, totals)
             yield pa.record_batch([pa.array(totals.keys(), pa.binary()), pa.array(totals.values(), pa.float64())], names=["piece", "n"])
 
-        rows = counts.select("word").mapInArrow(expected, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        rows = counts.where("n > 0").select("word").mapInArrow(expected, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
         found = {bytes(row["piece"]): row["n"] for row in rows}
         total = math.log(sum(found.values()) + prior * len(pieces))
         pieces = {piece: math.log(found.get(piece, 0.0) + prior) - total for piece in pieces}
     return pieces
 
 
-def _model(key: str, pieces: dict[bytes, float]) -> SubwordModel:
-    """The latest model of this Python worker, kept with its words from task to task."""
-    kept = vars(sys).setdefault("_subword_model", {})
-    if key not in kept:
-        kept.clear()
-        kept[key] = SubwordModel(pieces)
-    return kept[key]
-
+def scored_words(counts: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
+    """``counts`` (word, n) with ``base`` and ``score``, each word's log10 probability under both models."""
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+    tokens, distinct = size["tokens"], size["distinct"]
+    shared = counts.sparkSession.sparkContext.broadcast(pieces)
 
-def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str, head_words: int = 200_000) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs`` (doc_id, text).
-
-    Both models learn from all of ``training`` (text); scores are log10
-    probabilities. ``docs`` must be a stored table that reads the same each time.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SubwordModel(shared.value)
+        for batch in batches:
+            words = batch.column("word")
+            found = pa.array([model.log_probability(word) for word in words.to_pylist()], pa.float64())
+            yield pa.record_batch([words, batch.column("n"), found], names=["word", "n", "cut"])
+
+    whole = F.log(F.col("n") / (tokens + distinct + 1))
+    # Without a corpus, or for a word it lacks, the cuts into pieces are all there is.
+    in_pieces = F.col("cut") + math.log((distinct + 1) / (tokens + distinct + 1))
+    either = F.greatest(whole, in_pieces) + F.log1p(F.exp(F.least(whole, in_pieces) - F.greatest(whole, in_pieces)))
+    return counts.mapInArrow(cut, "word binary, n long, cut double").select(
+        "word",
+        "n",
+        F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1))).alias("base"),
+        (F.when(F.col("n") > 0, either).otherwise(in_pieces) / math.log(10)).alias("score"),
+    )
+
+
+def frequent_words(words: DataFrame, most: int) -> DataFrame:
+    """The most frequent of ``words``: all above some count, and no more than ``most``."""
+    step = F.floor(8 * F.log2("n"))  # counts in steps of a ninth, a few hundred in all
+    sizes = words.where("n > 0").groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect()
+    total, lowest = 0, math.inf
+    for row in sizes:
+        total += row["n"]
+        if total > most:
+            break
+        lowest = row["step"]
+    return words.where((F.col("n") > 0) & (step >= F.lit(float(lowest))))
+
+
+def score_texts(docs: DataFrame, vocabulary: str, head_words: int = 200_000) -> DataFrame:
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``learn``, which tells whether both
+    models learn from the row; scores are log10 probabilities. ``docs`` must be
+    a stored table that reads the same each time.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    counts = word_counts(training).checkpoint()
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    tokens = size["tokens"]
-    distinct = max(1, size["distinct"])
-    weight = tokens + 0.5 * (size["distinct"] + 1)
-    unseen = math.log(distinct / (tokens + distinct))  # log-probability of a word cut into pieces
-    head = {bytes(row["word"]): row["n"] for row in counts.orderBy(F.desc("n"), "word").limit(head_words).collect()}
-    shared = spark.sparkContext.broadcast((uuid.uuid4().hex, learn_pieces(counts, ranked_pieces(vocabulary)), head))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, pieces, head = shared.value
-        own = _model(key, pieces)
-        base = {word: math.log10((n + 0.5) / weight) for word, n in head.items()}
+    counts = word_counts(docs).checkpoint()
+    words = scored_words(counts, learn_pieces(counts, ranked_pieces(vocabulary))).checkpoint()
+    tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    head = {bytes(row["word"]): (row["base"], row["score"]) for row in frequent_words(words, head_words).collect()}
+    shared = spark.sparkContext.broadcast(head)
+
+    schema = "row long, word binary, times long, doc_id long, n_tokens long, head_known long, head_base double, head_score double"
+    names = [part.split()[0] for part in schema.split(", ")]
+    kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.float64(), pa.float64()]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value.get
         for batch in batches:
-            rows: list[tuple] = []
-            for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                words = Counter(text.lower().split())
-                words[END] += 1
-                score = known = base_score = 0
-                for word, n in words.items():
-                    pieces_score = unseen + own.log_probability(word)
-                    if word in base:
+            totals, rare, times, sizes = [], [], [], []
+            ids = batch.column("row").to_pylist()
+            for row, text in zip(ids, byte_texts(batch.column("text"))):
+                tokens = text.lower().split()
+                tokens.append(END)
+                known, base_score, score, before = 0, 0.0, 0.0, len(rare)
+                for word, n in Counter(tokens).items():
+                    if found := frequent(word):
                         known += n
-                        base_score += n * base[word]
-                        score += n * math.log(head[word] / (tokens + distinct) + math.exp(pieces_score))
+                        base_score += n * found[0]
+                        score += n * found[1]
                     else:
-                        rows.append((row, word, n, pieces_score, None, None, None, None, None))
-                # No word has a space, so this row meets none in the join below.
-                rows.append((row, b" %d" % row, None, None, doc_id, words.total(), known, float(base_score), float(score)))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], names=names)
-
-    schema = "row long, word binary, n long, pieces_score double, doc_id long, n_tokens long, head_known long, head_base double, head_score double"
-    names = [part.split()[0] for part in schema.split(", ")]
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.float64(), *[pa.int64()] * 3, pa.float64(), pa.float64()]
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(scored, schema)
-    found = parts.join(counts.withColumnRenamed("n", "seen"), "word", "left")
-    rare_base = F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 0.5) / weight)
-    whole_or_cut = F.log(F.col("seen") / (tokens + distinct) + F.exp("pieces_score"))
-    rare = F.col("n") * F.when(F.col("seen").isNull(), F.col("pieces_score")).otherwise(whole_or_cut)
-    return found.groupBy("row").agg(
+                        rare.append(word)
+                        times.append(n)
+                sizes.append(len(rare) - before)
+                # No word has a space, so the key of a document's own row meets none in the join below.
+                totals.append((row, b" %d" % row, None, None, len(tokens), known, base_score, score))
+            columns = [pa.array(c, t) for c, t in zip(zip(*totals), kinds)] if totals else [pa.array([], t) for t in kinds]
+            columns[3] = batch.column("doc_id").cast(pa.int64())
+            yield pa.record_batch(columns, names=names)
+            own = pa.array(np.repeat(np.array(ids, "i8"), sizes))
+            yield pa.record_batch([own, pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *[pa.nulls(len(rare), t) for t in kinds[3:]]], names=names)
+
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(summed, schema)
+    added = lambda head, value: F.max(head) + F.coalesce(F.sum(value), F.lit(0))
+    return parts.join(words, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        (F.max("head_known") + F.coalesce(F.sum(F.when(F.col("seen").isNotNull(), F.col("n"))), F.lit(0))).alias("n_known"),
+        added("head_known", F.when(F.col("n") > 0, F.col("times"))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.max("head_base") + F.coalesce(F.sum(rare_base), F.lit(0.0))).alias("base_score"),
-        ((F.max("head_score") + F.coalesce(F.sum(rare), F.lit(0.0))) / math.log(10)).alias("score"),
+        added("head_base", F.col("times") * F.col("base")).alias("base_score"),
+        added("head_score", F.col("times") * F.col("score")).alias("score"),
     ).drop("row")
 
 
@@ -231,5 +260,5 @@ def run_subword_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: st
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = remainder_is(F.col("doc_id"), 5, 1)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    scored = score_texts(docs, docs.where(~held_out), path)
+    scored = score_texts(docs.withColumn("learn", ~held_out), path)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
