@@ -62,14 +62,12 @@ def not_in(column: str, values: Iterable[str]) -> Column:
 
 
 def equals_all(pairs: Mapping[str, object]) -> Column:
-    """Every named column equals its value exactly; NULL never matches.
+    """Every named column equals its value exactly; as a filter, NULL never matches.
 
     Values travel as literals, never as SQL text, so a value such as
     ``a' OR '1'='1`` only matches a row holding that very text.
     """
-    return _all(
-        F.coalesce(F.col(c) == F.lit(v), F.lit(False)) for c, v in pairs.items()
-    )
+    return _all(F.col(c) == F.lit(v) for c, v in pairs.items())
 
 
 def rec_answer(column: str = "rec") -> Column:

@@ -16,8 +16,8 @@ executor costs one iteration at most). The number of iterations depends on
 the conditioning, not on the data size: a few dozen reach 1e-8 on review
 data.
 
-The effect table is broadcast into the cell joins only when its row count is
-below ``broadcast_rows``; larger ones are joined with a shuffle.
+How the effects are joined to the cells is left to Spark, which knows their
+size. A fit that does not settle within the allowed iterations is an error.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ def fit_two_way_ridge(
     penalty: float = 1.0,
     tol: float = 1e-8,
     max_iter: int = 500,
-    broadcast_rows: int = 200_000,
 ) -> RidgeFit:
     """Fit the model on cells (row_key, col_key, n, sy); keys are strings."""
     spark = cells.sparkSession
@@ -81,20 +80,16 @@ def fit_two_way_ridge(
     z_m = r_m / n_total
     p_m = z_m
     start = v.agg(
-        F.count(F.lit(1)), F.sum(F.col("r") * F.col("r") / F.col("diag")), F.sum(F.col("r") * F.col("r"))
+        F.sum(F.col("r") * F.col("r") / F.col("diag")), F.sum(F.col("r") * F.col("r"))
     ).first()
-    n_effects = int(start[0])
-    rz_v, rr_v = float(start[1] or 0.0), float(start[2] or 0.0)
+    rz_v, rr_v = float(start[0] or 0.0), float(start[1] or 0.0)
     rz = rz_v + r_m * z_m
     rhs_norm = (rr_v + r_m * r_m) ** 0.5 or 1.0
 
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if n_effects <= broadcast_rows else df
-
     it = 0
     for it in range(1, max_iter + 1):
-        pa = side(v.where(F.col("kind") == ROW).select(F.col("key").alias("row_key"), F.col("p").alias("pa")))
-        pc = side(v.where(F.col("kind") == COL).select(F.col("key").alias("col_key"), F.col("p").alias("pc")))
+        pa = v.where(F.col("kind") == ROW).select(F.col("key").alias("row_key"), F.col("p").alias("pa"))
+        pc = v.where(F.col("kind") == COL).select(F.col("key").alias("col_key"), F.col("p").alias("pc"))
         q = cells.join(pa, "row_key").join(pc, "col_key").select(
             "row_key", "col_key", (F.col("n") * (F.lit(p_m) + F.col("pa") + F.col("pc"))).alias("q")
         )
@@ -147,5 +142,7 @@ def fit_two_way_ridge(
         with_ap.unpersist()
         v = spark.read.parquet(f"{work}/v{it}")
         p_m = z_m + beta * p_m
+    else:
+        raise RuntimeError(f"the fit did not settle within {max_iter} iterations")
     effects = v.select("kind", "key", F.col("x").alias("effect"))
     return RidgeFit(x_m, effects, it)

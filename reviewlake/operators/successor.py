@@ -42,26 +42,25 @@ def next_target(
     order = [F.asc_nulls_first(c) for c in order_columns]
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = parts or spark.sparkContext.defaultParallelism
     marked = df.withColumn("_target", is_target).withColumn("_value", target_value)
     ranged = (
-        marked.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+        marked.repartitionByRange(*([parts] if parts else []), *[F.col(k) for k in keys], *order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint()
     )
-    following = (
-        Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    )
+    # Backwards, what follows a row has been passed before it, so each row adds one step.
+    backwards = [F.desc_nulls_last(c) for c in order_columns]
+    following = Window.partitionBy(*keys, "_part").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(
-        "_local", F.first(F.when(F.col("_target"), F.col("_value")), ignorenulls=True).over(following)
+        "_local", F.last(F.when(F.col("_target"), F.col("_value")), ignorenulls=True).over(following)
     )
     heads = ranged.groupBy(*keys, "_part").agg(
         F.min_by(F.col("_value"), F.when(F.col("_target"), F.struct(*order_columns))).alias(
             "_head"
         )
     )
-    later = Window.partitionBy(*keys).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
-    carried = heads.withColumn("_later", F.first("_head", ignorenulls=True).over(later)).drop("_head")
+    later = Window.partitionBy(*keys).orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = heads.withColumn("_later", F.last("_head", ignorenulls=True).over(later)).drop("_head")
     return (
         local.join(carried, [*keys, "_part"])
         .withColumn(name, F.coalesce(F.col("_local"), F.col("_later")))

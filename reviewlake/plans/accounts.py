@@ -84,6 +84,8 @@ def update_password(spark: SparkSession, table: str, old_password: str, new_pass
 
 def delete_account(spark: SparkSession, table: str, username: str) -> DataFrame:
     """Remove every row of ``username`` (and rows with no name); rewrite the table."""
+    if username is None:
+        raise ValueError("a user name is needed: no row is known to differ from NULL")
     return C.replace_table(spark, table, lambda t: without_user(t, username))
 
 

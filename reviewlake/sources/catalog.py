@@ -135,7 +135,10 @@ def create_if_absent(
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append rows to a table by column name, with no uniqueness check."""
+    """Append rows to a table by column name, with no uniqueness check; a missing table is created."""
+    if not table_exists(spark, table):
+        create_table(spark, table, rows, rows.schema)
+        return
     schema = spark.table(table).schema
     _conform(rows, schema).write.insertInto(table)
 
