@@ -21,29 +21,32 @@ from __future__ import annotations
 import os
 import re
 import sys
+from bisect import insort
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
+from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reviewlake.llm.texts import fresh_name
 from reviewlake.sources.catalog import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Words over this many characters are searched each time, not kept.
+LONG = 64
 RESULT = "array<struct<score: double, ids: array<int>>>"
 
 
 class PieceVocabulary:
     """Pieces, ids and scores of a SentencePiece model file with byte pieces.
 
-    ``best`` lists the ``n`` best segmentations of one word as (score, ids);
-    it keeps those of up to ``max_words`` words and then begins anew.
+    Segmentations are lists of up to ``n`` (score, ids), best first. Those of up
+    to ``max_words`` words are kept, then it begins anew.
     """
 
     def __init__(self, path: str, n: int = 4, max_words: int = 400_000):
@@ -58,68 +61,91 @@ class PieceVocabulary:
         # Pieces of several spaces are left out: runs of spaces are written as bytes.
         # Their scores, like those of other pieces that are never used, are far below all others.
         self.pieces = {self.names[i]: ((i,), model.get_score(i)) for i in whole if SPACE not in self.names[i][1:] and model.get_score(i) > -1e8}
-        self.longest = max(map(len, self.pieces))
-        self.begun = {name[:end] for name in self.pieces for end in range(1, len(name))}
         self.unknown = min(score for _, score in self.pieces.values()) - 10.0
-        self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        # Beginnings of pieces map to () unless they are pieces themselves.
+        self.begun = dict.fromkeys((name[:end] for name in self.pieces for end in range(1, len(name))), ()) | self.pieces
+        self.known: dict[str, tuple] = {}
 
-    def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For every place in ``word``, the (start, score, ids) of the edges that end there.
+    def lattice(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple[int, ...]]]]]:
+        """Forward Viterbi pass over ``word``.
 
-        A character without a piece of its own becomes its UTF-8 bytes.
+        For every place, the best score up to it, and the edges that end there
+        as (best score through the edge, start, ids). A character without a
+        piece of its own becomes its UTF-8 bytes.
         """
-        get, ending = self.pieces.get, [[] for _ in range(len(word) + 1)]
-        for start in range(len(word)):
-            single = get(word[start])
-            if single is None:
-                single = (tuple(self.bytes[b] for b in word[start].replace(SPACE, " ").encode()), self.unknown)
-            ending[start + 1].append((start, single[1], single[0]))
-            for end in range(start + 2, min(len(word), start + self.longest) + 1):
-                part = word[start:end]
-                if piece := get(part):
-                    ending[end].append((start, piece[1], piece[0]))
-                elif part not in self.begun:
+        get, size = self.begun.get, len(word)
+        reach, ending = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
+        for start, char in enumerate(word):
+            here, end = reach[start], start + 1
+            piece = get(char)
+            if not piece:
+                reach[end] = max(reach[end], here + self.unknown)
+                ending[end].append((here + self.unknown, start, self.spelled(char.replace(SPACE, " "))))
+            while piece is not None:
+                if piece:
+                    ids, score = piece
+                    score += here
+                    if score > reach[end]:
+                        reach[end] = score
+                    ending[end].append((score, start, ids))
+                if end == size:
                     break
-        return ending
+                end += 1
+                piece = get(word[start:end])
+        return reach, ending
 
     def search(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of ``word``, best first."""
-        size, ending = len(word), self.edges(word)
-        reach = [0.0]
-        for edges in ending[1:]:
-            reach.append(max([reach[start] + score for start, score, _ in edges]))
+        """The ``n`` best segmentations of ``word``, best first.
+
+        Every open entry stands for paths that no other entry has, and its loss
+        is exactly that of its best path. So no more entries need to stay open
+        than segmentations are still wanted, and an entry is followed along the
+        best edges to the word's start at once, as nothing could overtake it.
+        """
+        reach, ending = self.lattice(word)
         # Entries: loss against the best path, order of arrival, place, ids from there to the end as (ids, later).
-        queue, found, arrived = [(0.0, 0, size, None)], [], 0
-        while queue and len(found) < self.n:
-            loss, _, at, path = heappop(queue)
-            if at == 0:
-                ids = ()
-                while path:
-                    ids, path = ids + path[0], path[1]
-                found.append((reach[size] - loss, ids))
-                continue
-            best = reach[at]
-            for start, score, own in ending[at]:
-                # The forward score is exact: each entry is a path of its own with this very loss.
-                arrived += 1
-                heappush(queue, (loss + best - reach[start] - score, arrived, start, (own, path)))
+        queue, found, arrived = [(0.0, 0, len(word), None)], [], 0
+        for room in range(self.n - 1, -1, -1):
+            if not queue:
+                break
+            loss, _, at, path = queue.pop(0)
+            bound = queue[room - 1][0] if 0 < room <= len(queue) else inf if room else -inf
+            while at:
+                least, follow = loss + reach[at], None
+                for score, start, own in ending[at]:
+                    worse = least - score
+                    if follow is None and score == reach[at]:
+                        follow = start, own
+                    elif worse < bound:
+                        arrived += 1
+                        insort(queue, (worse, arrived, start, (own, path)))
+                        if len(queue) >= room:
+                            del queue[room:]
+                            bound = queue[-1][0]
+                at, path = follow[0], (follow[1], path)
+            ids = []
+            while path:
+                own, path = path
+                ids += own
+            found.append((reach[-1] - loss, tuple(ids)))
         return found
 
-    def best(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        if word not in self.known:
+    def best(self, part: str) -> tuple:
+        """``ranked`` segmentations of a match of ``WORD``; white space has one, its bytes."""
+        found = ranked(self.search(part.replace(" ", SPACE)) if part.strip(PLAIN) else [(0.0, self.spelled(part))])
+        if len(part) <= LONG:
             if len(self.known) >= self.max_words:
                 self.known.clear()
-            self.known[word] = self.search(word)
-        return self.known[word]
+            self.known[part] = found
+        return found
 
     def spelled(self, text: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in text.encode("utf-8"))
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best segmentations of a whole text as (score, ids), best first."""
-        parts = re.findall(WORD, text)
-        choices = [self.best(part.replace(" ", SPACE)) if part.strip(PLAIN) else [(0.0, self.spelled(part))] for part in parts]
-        return combined(choices, self.n)
+        known = self.known.get
+        return combined([known(part) or self.best(part) for part in WORD.findall(text)], self.n)
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
@@ -132,35 +158,45 @@ PLAIN = " \t\n\x0b\x0c\r▁"
 WORD = re.compile(r" ?[^ \t\n\x0b\x0c\r▁]+|[ \t\n\x0b\x0c\r▁]+?(?= ?[^ \t\n\x0b\x0c\r▁]|$)", re.S)
 
 
-def combined(choices: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[tuple[float, np.ndarray]]:
-    """The ``n`` best ways to take one entry from every list, where each list is sorted best first.
+def ranked(options: list[tuple[float, tuple[int, ...]]]) -> tuple[float, tuple[int, ...], float, list]:
+    """Best score and ids of ``options`` (sorted best first), the loss of taking the second, and all options."""
+    return *options[0], options[0][0] - options[1][0] if len(options) > 1 else inf, options
+
+
+def combined(words: list[tuple], n: int) -> list[tuple[float, np.ndarray]]:
+    """The ``n`` best ways to take one option of every word, where each word is ``ranked``.
 
-    At most ``n`` - 1 lists can depart from their best entry, and only those
+    At most ``n`` - 1 words can depart from their best option, and only those
     that lose least by it; the search goes through these in order of loss.
     """
-    base = sum(options[0][0] for options in choices)
-    first = [options[0][1] for options in choices]
-    losses = nsmallest(n - 1, ((options[0][0] - options[1][0], i) for i, options in enumerate(choices) if len(options) > 1))
-    # A state takes entry ``rank`` of list ``losses[at]``; lists after it keep their best. ``taken`` holds the earlier departures.
-    results, queue = [(base, {})], []
-    cost = lambda at, rank: choices[losses[at][1]][0][0] - choices[losses[at][1]][rank][0]
-    if losses:
+    if not words:
+        return [(0.0, np.zeros(0, "int32"))]
+    scores, firsts, gaps, choices = zip(*words)
+    base = sum(scores)
+    departing = [i for i in nsmallest(n - 1, range(len(words)), key=gaps.__getitem__) if gaps[i] < inf]
+    # A state takes option ``rank`` of word ``departing[at]``; words after it keep their best. ``taken`` holds the earlier departures.
+    results, queue = [(base, ())], []
+    cost = lambda at, rank: scores[departing[at]] - choices[departing[at]][rank][0]
+    if departing:
         queue.append((cost(0, 1), 0, 1, ()))
     while queue and len(results) < n:
         loss, at, rank, taken = heappop(queue)
-        results.append((base - loss, dict([*taken, (losses[at][1], rank)])))
-        if rank + 1 < len(choices[losses[at][1]]):
+        results.append((base - loss, (*taken, (departing[at], rank))))
+        if rank + 1 < len(choices[departing[at]]):
             heappush(queue, (loss - cost(at, rank) + cost(at, rank + 1), at, rank + 1, taken))
-        if at + 1 < len(losses):
-            heappush(queue, (loss + cost(at + 1, 1), at + 1, 1, (*taken, (losses[at][1], rank))))
+        if at + 1 < len(departing):
+            heappush(queue, (loss + cost(at + 1, 1), at + 1, 1, (*taken, (departing[at], rank))))
             if rank == 1:
                 heappush(queue, (loss - cost(at, 1) + cost(at + 1, 1), at + 1, 1, taken))
+    best = np.fromiter(chain.from_iterable(firsts), "int32")
+    starts = {i: sum(map(len, firsts[:i])) for i in departing}
     out = []
     for score, departures in results:
-        ids = first.copy()
-        for i, rank in departures.items():
-            ids[i] = choices[i][rank][1]
-        out.append((score, np.fromiter((x for part in ids for x in part), "int32")))
+        parts, at = [], 0
+        for i, rank in sorted(departures):
+            parts += best[at : starts[i]], np.array(choices[i][rank][1], "int32")
+            at = starts[i] + len(firsts[i])
+        out.append((score, np.concatenate([*parts, best[at:]])))
     return out
 
 

@@ -63,13 +63,14 @@ def test_language_is_told_and_odd_texts_are_undetermined(spark):
 def test_best_segmentations_and_round_trip(docs):
     path = os.path.join(TOKENIZERS, nbest_pieces.VOCABULARY)
     own = nbest_pieces.PieceVocabulary(path, 4)
-    for word in ("▁river", "x", "▁日本é"):
-        ending = own.edges(word)
-        ways = lambda at: [0.0] if at == 0 else [score + before for start, score, _ in ending[at] for before in ways(start)]
-        assert [score for score, _ in own.search(word)] == pytest.approx(sorted(ways(len(word)), reverse=True)[:4])
+    alone = lambda part: own.unknown if len(part) == 1 else None
+    for word in ("▁river", "▁greenleaves", "x", "▁日本é"):
+        edge = lambda part: own.pieces[part][1] if part in own.pieces else alone(part)
+        ways = lambda rest: [0.0] if not rest else [edge(rest[:i]) + later for i in range(1, len(rest) + 1) if edge(rest[:i]) is not None for later in ways(rest[i:])]
+        assert [score for score, _ in own.search(word)] == pytest.approx(sorted(ways(word), reverse=True)[:4])
     lists = [[(-float(loss), (i,)) for loss in sorted(losses)] for i, losses in enumerate([[0, 1, 5], [0, 1], [2], [0, 3]])]
     sums = sorted((sum(score for score, _ in choice) for choice in product(*lists)), reverse=True)
-    assert [score for score, _ in nbest_pieces.combined(lists, 4)] == sums[:4]
+    assert [score for score, _ in nbest_pieces.combined([nbest_pieces.ranked(options) for options in lists], 4)] == sums[:4]
     coded = docs.select("text", nbest_pieces.encode(F.col("text"), path).alias("ways"))
     back = coded.select("text", nbest_pieces.decode(F.col("ways")[0]["ids"], path).alias("first"), nbest_pieces.decode(F.element_at("ways", -1)["ids"], path).alias("last"))
     assert all(row["text"] == row["first"] == row["last"] for row in back.collect())
