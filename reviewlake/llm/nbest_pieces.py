@@ -7,9 +7,9 @@ A-star search returns the segmentations in order of score and expands nothing
 it need not.
 
 No piece reaches over the start of a word (``▁`` only begins a piece), so the
-lattice falls apart into one small lattice for each word. Each distinct word
-is searched once, and the best segmentations of a whole text are combined from
-those of its words, lazily and in order.
+lattice falls apart into one small lattice for each word. The forward pass also
+tells how much a word's second-best way loses. The few words of a text that
+lose least are searched, and its best segmentations combined from theirs.
 
 Decoding joins the pieces again. Characters that no piece covers are written
 as UTF-8 byte pieces, and so are white space other than single spaces and a
@@ -22,7 +22,7 @@ import os
 import re
 import sys
 from bisect import insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
 from math import inf
@@ -31,8 +31,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from reviewlake.llm.texts import fresh_name
 from reviewlake.sources.catalog import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -45,11 +47,10 @@ RESULT = "array<struct<score: double, ids: array<int>>>"
 class PieceVocabulary:
     """Pieces, ids and scores of a SentencePiece model file with byte pieces.
 
-    Segmentations are lists of up to ``n`` (score, ids), best first. Those of up
-    to ``max_words`` words are kept, then it begins anew.
+    The best segmentations of the ``max_words`` latest words or more are kept.
     """
 
-    def __init__(self, path: str, n: int = 4, max_words: int = 400_000):
+    def __init__(self, path: str, n: int = 4, max_words: int = 200_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.n, self.max_words = n, max_words
@@ -64,7 +65,8 @@ class PieceVocabulary:
         self.unknown = min(score for _, score in self.pieces.values()) - 10.0
         # Beginnings of pieces map to () unless they are pieces themselves.
         self.begun = dict.fromkeys((name[:end] for name in self.pieces for end in range(1, len(name))), ()) | self.pieces
-        self.known: dict[str, tuple] = {}
+        self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.before: dict[str, tuple[float, tuple[int, ...], float]] = {}
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple[int, ...]]]]]:
         """Forward Viterbi pass over ``word``.
@@ -77,10 +79,7 @@ class PieceVocabulary:
         reach, ending = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
         for start, char in enumerate(word):
             here, end = reach[start], start + 1
-            piece = get(char)
-            if not piece:
-                reach[end] = max(reach[end], here + self.unknown)
-                ending[end].append((here + self.unknown, start, self.spelled(char.replace(SPACE, " "))))
+            piece = get(char) or self.alone(char)
             while piece is not None:
                 if piece:
                     ids, score = piece
@@ -130,22 +129,60 @@ class PieceVocabulary:
             found.append((reach[-1] - loss, tuple(ids)))
         return found
 
-    def best(self, part: str) -> tuple:
-        """``ranked`` segmentations of a match of ``WORD``; white space has one, its bytes."""
-        found = ranked(self.search(part.replace(" ", SPACE)) if part.strip(PLAIN) else [(0.0, self.spelled(part))])
+    def first(self, part: str) -> tuple[float, tuple[int, ...], float]:
+        """Best score and ids of a match of ``WORD``, and the loss of its second-best segmentation.
+
+        White space has one segmentation, its bytes.
+        """
+        found = self.before.get(part)
+        if found is None:
+            found = self.forward(part.replace(" ", SPACE)) if part.strip(PLAIN) else (0.0, self.spelled(part), inf)
         if len(part) <= LONG:
             if len(self.known) >= self.max_words:
+                self.before = self.known.copy()
                 self.known.clear()
             self.known[part] = found
         return found
 
+    def forward(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """As ``first``, by a forward Viterbi pass that keeps the two best scores up to every place."""
+        get, size = self.begun.get, len(word)
+        reach, second, back = [0.0] + [-inf] * size, [-inf] * (size + 1), [None] * (size + 1)
+        for start, char in enumerate(word):
+            here, other, end = reach[start], second[start], start + 1
+            piece = get(char) or self.alone(char)
+            while piece is not None:
+                if piece:
+                    ids, score = piece
+                    way, best = here + score, reach[end]
+                    if way > best:
+                        score += other
+                        second[end] = best if best > score else score
+                        reach[end], back[end] = way, (start, ids)
+                    elif way > second[end]:
+                        second[end] = way
+                if end == size:
+                    break
+                end += 1
+                piece = get(word[start:end])
+        parts, at = [], size
+        while at:
+            at, ids = back[at]
+            parts.append(ids)
+        return reach[size], tuple(chain.from_iterable(reversed(parts))), reach[size] - second[size]
+
+    def alone(self, char: str) -> tuple[tuple[int, ...], float]:
+        """The edge of a character without a piece of its own, kept for the next time."""
+        self.begun[char] = self.spelled(char.replace(SPACE, " ")), self.unknown
+        return self.begun[char]
+
     def spelled(self, text: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in text.encode("utf-8"))
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best segmentations of a whole text as (score, ids), best first."""
-        known = self.known.get
-        return combined([known(part) or self.best(part) for part in WORD.findall(text)], self.n)
+        known, parts = self.known.get, WORD.findall(text)
+        return combined([known(part) or self.first(part) for part in parts], self.n, lambda i: self.search(parts[i].replace(" ", SPACE)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
@@ -158,22 +195,20 @@ PLAIN = " \t\n\x0b\x0c\r▁"
 WORD = re.compile(r" ?[^ \t\n\x0b\x0c\r▁]+|[ \t\n\x0b\x0c\r▁]+?(?= ?[^ \t\n\x0b\x0c\r▁]|$)", re.S)
 
 
-def ranked(options: list[tuple[float, tuple[int, ...]]]) -> tuple[float, tuple[int, ...], float, list]:
-    """Best score and ids of ``options`` (sorted best first), the loss of taking the second, and all options."""
-    return *options[0], options[0][0] - options[1][0] if len(options) > 1 else inf, options
-
+def combined(words: list[tuple], n: int, search: Callable[[int], list[tuple]]) -> list[tuple[float, np.ndarray]]:
+    """The ``n`` best ways to take one segmentation of every word.
 
-def combined(words: list[tuple], n: int) -> list[tuple[float, np.ndarray]]:
-    """The ``n`` best ways to take one option of every word, where each word is ``ranked``.
-
-    At most ``n`` - 1 words can depart from their best option, and only those
-    that lose least by it; the search goes through these in order of loss.
+    Each word has its best score and ids and the loss of its second-best
+    segmentation; ``search(i)`` lists the best ones of word ``i``. At most
+    ``n`` - 1 words can depart from their best, and only those that lose least
+    by it, so only these are searched; their choices are taken in order of loss.
     """
     if not words:
         return [(0.0, np.zeros(0, "int32"))]
-    scores, firsts, gaps, choices = zip(*words)
+    scores, firsts, gaps = zip(*words)
     base = sum(scores)
     departing = [i for i in nsmallest(n - 1, range(len(words)), key=gaps.__getitem__) if gaps[i] < inf]
+    choices = {i: search(i) for i in departing}
     # A state takes option ``rank`` of word ``departing[at]``; words after it keep their best. ``taken`` holds the earlier departures.
     results, queue = [(base, ())], []
     cost = lambda at, rank: scores[departing[at]] - choices[departing[at]][rank][0]
@@ -208,27 +243,40 @@ def _vocabulary(path: str, n: int) -> PieceVocabulary:
     return kept[path, n]
 
 
-def encode(text: Column, vocabulary: str, n: int = 4) -> Column:
-    """Up to ``n`` segmentations of ``text``, best first, as structs of score and ids.
+def encode(docs: DataFrame, vocabulary: str, n: int = 4, flush_ids: int = 1_000_000) -> DataFrame:
+    """``docs`` with ``segmentations`` of its ``text``: up to ``n``, best first, as structs of score and ids.
 
     A null text gives null, an empty one a single segmentation without ids.
-    ``vocabulary`` is a model file that every executor can read.
+    A column of that name stays, and the new one gets an underscore.
+    ``vocabulary`` is a model file that every executor can read. Rows leave the
+    task whenever ``flush_ids`` ids have come together.
     """
 
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(vocabulary, n)
         for batch in batches:
-            found = [None if text is None else own.encode(text) for text in batch.to_pylist()]
-            ways = [way for text in found if text is not None for way in text]
-            ids = pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum([len(ids) for _, ids in ways])]).astype("int32"),
-                np.concatenate([np.zeros(0, "int32"), *[ids for _, ids in ways]]),
-            )
-            ends = np.cumsum([0] + [0 if text is None else len(text) for text in found])
-            offsets = pa.array([*ends[:-1], ends[-1]], pa.int32(), mask=np.array([text is None for text in found] + [False]))
-            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array([s for s, _ in ways], pa.float64()), ids], ["score", "ids"]))
-
-    return F.arrow_udf(encoded, RESULT)(text)
+            begin, size, found = 0, 0, []
+            for text in batch.column(place):
+                found.append(own.encode(text.as_py()) if text.is_valid else None)
+                size += sum(len(ids) for _, ids in found[-1] or ())
+                if size >= flush_ids:
+                    yield joined(batch.slice(begin, len(found)), found)
+                    begin, size, found = begin + len(found), 0, []
+            yield joined(batch.slice(begin), found)
+
+    def joined(rows: pa.RecordBatch, found: list) -> pa.RecordBatch:
+        ways = [way for text in found for way in text or ()]
+        ids = pa.ListArray.from_arrays(
+            np.concatenate([[0], np.cumsum([len(ids) for _, ids in ways])]).astype("int32"),
+            np.concatenate([np.zeros(0, "int32"), *[ids for _, ids in ways]]),
+        )
+        offsets = pa.array(np.cumsum([0, *[len(text or ()) for text in found]]), pa.int32(), mask=np.array([*[text is None for text in found], False]))
+        segmentations = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array([s for s, _ in ways], pa.float64()), ids], ["score", "ids"]))
+        return pa.RecordBatch.from_arrays([*rows.columns, segmentations], names=names)
+
+    names = [*docs.columns, fresh_name(docs, "segmentations")]
+    place = docs.columns.index("text")
+    return docs.mapInArrow(encoded, T.StructType([*docs.schema.fields, T.StructField(names[-1], T.DataType.fromDDL(RESULT))]))
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
@@ -246,4 +294,4 @@ def run_nbest_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """The four best segmentations of every document; vocabularies lie in ``tokenizer_dir``, or else in $TOKENIZER_DIR."""
     docs = read_table(spark, data_dir, "documents")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return docs.select("doc_id", encode(docs["text"], path).alias("segmentations"))
+    return encode(docs.select("doc_id", "text"), path).drop("text")

@@ -68,10 +68,13 @@ def test_best_segmentations_and_round_trip(docs):
         edge = lambda part: own.pieces[part][1] if part in own.pieces else alone(part)
         ways = lambda rest: [0.0] if not rest else [edge(rest[:i]) + later for i in range(1, len(rest) + 1) if edge(rest[:i]) is not None for later in ways(rest[i:])]
         assert [score for score, _ in own.search(word)] == pytest.approx(sorted(ways(word), reverse=True)[:4])
+        best, ids, loss = own.forward(word)
+        assert (best, ids) == own.search(word)[0] and best - loss == (own.search(word) + [(-np.inf,)])[1][0]
     lists = [[(-float(loss), (i,)) for loss in sorted(losses)] for i, losses in enumerate([[0, 1, 5], [0, 1], [2], [0, 3]])]
+    firsts = [(*options[0], options[0][0] - options[1][0] if options[1:] else np.inf) for options in lists]
     sums = sorted((sum(score for score, _ in choice) for choice in product(*lists)), reverse=True)
-    assert [score for score, _ in nbest_pieces.combined([nbest_pieces.ranked(options) for options in lists], 4)] == sums[:4]
-    coded = docs.select("text", nbest_pieces.encode(F.col("text"), path).alias("ways"))
+    assert [score for score, _ in nbest_pieces.combined(firsts, 4, lists.__getitem__)] == sums[:4]
+    coded = nbest_pieces.encode(docs.withColumn("Segmentations", F.lit("own")), path, flush_ids=500).withColumnRenamed("segmentations_", "ways")
     back = coded.select("text", nbest_pieces.decode(F.col("ways")[0]["ids"], path).alias("first"), nbest_pieces.decode(F.element_at("ways", -1)["ids"], path).alias("last"))
     assert all(row["text"] == row["first"] == row["last"] for row in back.collect())
 
