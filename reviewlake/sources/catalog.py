@@ -102,7 +102,7 @@ def _next_version(spark: SparkSession, table: str) -> str:
     return f"{_database_location(spark, database)}/{name}.v{uuid.uuid4().hex[:12]}"
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema``, by name, in its order and types."""
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
 
@@ -117,7 +117,7 @@ def create_table(
     """Create ``table`` holding ``rows`` (or no rows) in a new version folder."""
     location = _next_version(spark, table)
     if rows is not None:
-        _conform(rows, schema).write.mode("errorifexists").parquet(location)
+        conform(rows, schema).write.mode("errorifexists").parquet(location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE {_quote(table)} ({columns}) USING parquet LOCATION '{location}'"
@@ -140,7 +140,7 @@ def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
         create_table(spark, table, rows, rows.schema)
         return
     schema = spark.table(table).schema
-    _conform(rows, schema).write.insertInto(table)
+    conform(rows, schema).write.insertInto(table)
 
 
 def replace_table(
@@ -154,7 +154,7 @@ def replace_table(
     """
     current = spark.table(table)
     location = _next_version(spark, table)
-    _conform(compute(current), current.schema).write.mode("errorifexists").parquet(location)
+    conform(compute(current), current.schema).write.mode("errorifexists").parquet(location)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -181,6 +181,7 @@ def copy_in(spark: SparkSession, database: str, name: str, rows: DataFrame) -> s
 __all__ = [
     "append_rows",
     "attach",
+    "conform",
     "copy_in",
     "create_if_absent",
     "create_table",

@@ -19,8 +19,10 @@ overwrite, a replay rewrites the same rows instead of adding them again, and
 register reads only look at batches before ``N``: a restart neither skips
 nor repeats a delivery.
 
-Output folders are readable as partitioned Parquet tables; an optional
-catalog table over them has its partitions refreshed after every batch.
+A loader can append to a catalog table instead. Its batch folder is then
+marked once it is complete, and its files are moved into the table's folder. A
+replay of a marked batch only moves the files that are still there, so the
+table gains each row once.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.schemas import LINE_COLUMNS, struct
+from reviewlake.sources.catalog import conform, create_if_absent, table_location
 
 LINE_SCHEMA = struct(LINE_COLUMNS)
 BATCH = "batch"
@@ -137,21 +140,26 @@ def _seed(spark: SparkSession, base: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{base}/{BATCH}=-1")
 
 
-def _refresh(spark: SparkSession, table: str | None) -> None:
-    if table:
-        spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
-
-
-def create_output_table(spark: SparkSession, table: str, schema, location: str) -> None:
-    """A catalog table over a batch-partitioned output folder, if missing."""
-    if spark.catalog.tableExists(table):
-        return
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}, `{BATCH}` bigint) USING parquet "
-        f"PARTITIONED BY (`{BATCH}`) LOCATION '{location}'"
-    )
+def append_batch(spark: SparkSession, rows: DataFrame, staged: str, table: str) -> None:
+    """Append ``rows`` to ``table`` once, however often the batch is replayed.
+
+    ``table`` is an unpartitioned Parquet table on the same file system as
+    ``staged``, the batch's own folder. Its current location is looked up for
+    each batch, so the table may be replaced between batches.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = path(staged), path(table_location(spark, table))
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    complete = path(source, "_complete")
+    if not files.exists(complete):
+        conform(rows, spark.table(table).schema).write.mode("overwrite").parquet(staged)
+        files.create(complete).close()
+    files.mkdirs(target)
+    for file in files.listStatus(source):
+        name = file.getPath().getName()
+        if name.startswith("part-") and not files.rename(file.getPath(), path(target, name)):
+            raise OSError(f"cannot move {file.getPath()} into {target}")
+    spark.catalog.refreshTable(table)
 
 
 def start_file_loader(
@@ -167,22 +175,27 @@ def start_file_loader(
     """Load each delivered file once, from its first delivery, as it lands.
 
     ``parse`` turns delivered lines into rows of ``schema``; those rows are
-    appended to the output folder (and the catalog ``table`` over it).
+    appended to the catalog ``table``, which is created if missing, or without
+    one to the job's output folder.
     """
     layout = StreamLayout(root)
     _seed(spark, layout.register, REGISTER_SCHEMA)
     _seed(spark, layout.output, schema)
     if table:
-        create_output_table(spark, table, schema, layout.output)
+        create_if_absent(spark, table, None, schema)
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         lines, firsts = first_delivery_lines(session, batch, layout, batch_id)
         rows = parse(lines).select([F.col(f.name).cast(f.dataType) for f in schema])
-        rows.write.mode("overwrite").parquet(layout.batch_path(layout.output, batch_id))
+        staged = layout.batch_path(layout.output, batch_id)
+        if table:
+            # A batch runs in a session of its own; the caller's must see the new files too.
+            append_batch(spark, rows, staged, table)
+        else:
+            rows.write.mode("overwrite").parquet(staged)
         firsts.write.mode("overwrite").parquet(layout.batch_path(layout.register, batch_id))
         batch.unpersist()
-        _refresh(session, table)
 
     return run_batch_writer(spark, read_line_stream(spark, landing, files_per_batch), layout, handle, available_now)
 

@@ -37,6 +37,7 @@ def start_review_lines(
 
 
 def read_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The rows loaded so far by a job that was started without a table."""
     return D.read_output(spark, root, REVIEWS_SCHEMA)
 
 
@@ -51,6 +52,7 @@ def start_rating_lines(
 
 
 def read_rating_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The rows loaded so far by a job that was started without a table."""
     return D.read_output(spark, root, RATINGS_SCHEMA)
 
 
