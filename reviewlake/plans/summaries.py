@@ -170,15 +170,18 @@ def overall_quantiles_approx(reviews: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def distinct_shops_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct shop names per neighborhood (HyperLogLog++).
+def distinct_shops_approx(reviews: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct shop names per neighborhood (HyperLogLog sketches).
 
-    A relative standard deviation of 1% keeps every group well inside a 5%
-    error; each group's sketch is a few kilobytes and merges map-side.
+    A small group's sketch lists the hashes it has seen, so its count is exact;
+    2^14 registers keep the standard error of large ones under 1%. Sketches
+    take up to 16 KB for each group and merge map-side.
     """
+    # The sketch skips empty strings, which are names here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "location"), lg_registers)
     return reviews.groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("reviews_count"),
-        F.approx_count_distinct("location", rsd).cast("bigint").alias("shops"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("shops"),
     )
 
 
@@ -358,6 +361,36 @@ FROM reviews WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
 """
 
 
+def shop_rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per shop, how its mean overall rating moved from its first to its latest year of reviews.
+
+    Rows without a shop, a date or an overall rating take no part. A positive
+    drift means that the shop got better.
+    """
+    rated = reviews.where(F.col("location").isNotNull() & F.col("date").isNotNull() & F.col("overall").isNotNull())
+    years = rated.groupBy("location", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(_d("overall")).alias("mean")
+    )
+    year = F.struct("year", "n", "mean")
+    return years.groupBy("location").agg(F.min(year).alias("first"), F.max(year).alias("last")).select(
+        "location",
+        *[F.col(f"{end}.{field}").alias(f"{end}_{name}")
+          for end in ("first", "last") for field, name in (("year", "year"), ("n", "count"), ("mean", "avg"))],
+        (F.col("last.mean") - F.col("first.mean")).alias("drift"),
+    )
+
+
+SHOP_RATING_DRIFT_SQL = """
+WITH years AS (
+    SELECT location, CAST(YEAR(date) AS INTEGER) AS y, COUNT(*) AS n, AVG(CAST(overall AS DOUBLE)) AS mean
+    FROM reviews WHERE location IS NOT NULL AND date IS NOT NULL AND overall IS NOT NULL GROUP BY 1, 2)
+SELECT location, MIN(y) AS first_year, ARG_MIN(n, y) AS first_count, ARG_MIN(mean, y) AS first_avg,
+       MAX(y) AS last_year, ARG_MAX(n, y) AS last_count, ARG_MAX(mean, y) AS last_avg,
+       ARG_MAX(mean, y) - ARG_MIN(mean, y) AS drift
+FROM years GROUP BY location
+"""
+
+
 # The menu questions, answered as worded --------------------------------------
 
 
@@ -593,3 +626,7 @@ def run_normalize_restaurant_names(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_shop_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_quarterly_trend(_reviews(spark, data_dir))
+
+
+def run_shop_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_rating_drift(_reviews(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewlake.functions import parsing
+from reviewlake.plans import summaries
 from reviewlake.sources.lines import accounts_from_csv
 
 
@@ -18,3 +19,18 @@ def test_a_trailing_carriage_return_is_no_number_or_date(spark):
     fields = spark.createDataFrame([("123", "2021-01-02"), ("123\r", "2021-01-02\r"), ("123\n", "2021-01-02\n")], "n string, d string")
     found = fields.select(parsing.text_table_integer(F.col("n")), parsing.iso_date(F.col("d")).cast("string")).collect()
     assert [tuple(row) for row in found] == [(123, "2021-01-02"), (None, None), (None, None)]
+
+
+def test_only_a_quote_that_opens_a_field_encloses_it(spark):
+    # Lines made up for the test.
+    counts = {'9,6" long, 7" wide,4': 4, '9,"a, b",4': 3, '"a ""b"", c","d,e"': 2, 'a"b,c"d': 2, '"open, b': 2, "": 1}
+    rows = spark.createDataFrame([(line,) for line in counts], "line string")
+    found = {row["line"]: row["n"] for row in rows.select("line", parsing.csv_field_count(F.col("line")).alias("n")).collect()}
+    assert found == counts
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(3000).selectExpr("concat('n', id) AS neighborhood", "explode(sequence(0, id % 30)) AS i", "id")
+    reviews = rows.selectExpr("neighborhood", "IF(i = 0, '', concat('shop ', id, ' ', i)) AS location", "id % 30 + 1 AS want")
+    wanted = reviews.select("neighborhood", "want").distinct()
+    assert summaries.distinct_shops_approx(reviews).join(wanted, "neighborhood").where("abs(shops - want) > 0.05 * want").count() == 0

@@ -44,6 +44,7 @@ WITH_SQL = [
     (summaries, "monthly_review_trend", False),
     (summaries, "normalize_restaurant_names", False),
     (summaries, "shop_quarterly_trend", False),
+    (summaries, "shop_rating_drift", False),
     (accounts, "login_match_count", False),
     (accounts, "quarantine_account_changes", False),
     (accounts, "update_password", False),
