@@ -77,8 +77,12 @@ def winning_lines(lines: DataFrame) -> DataFrame:
 
 
 def merged_reviews(reviews: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reviews with every id found in ``lines`` replaced by its winning line."""
-    winners = winning_lines(lines)
+    """Reviews with every id found in ``lines`` replaced by its winning line.
+
+    The winning lines are parsed and stored once, as they are read twice.
+    """
+    C.ensure_checkpoint_dir(lines.sparkSession)
+    winners = winning_lines(lines).checkpoint()
     kept = reviews.join(winners.select(F.col("id").alias("_id")), F.col("id") == F.col("_id"), "left_anti")
     return kept.unionByName(winners.select(*REVIEW_NAMES))
 
