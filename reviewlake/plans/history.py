@@ -16,6 +16,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.schemas import QUERY_HISTORY_COLUMNS, struct
 from reviewlake.sources import catalog as C
@@ -135,3 +136,30 @@ def run_log_and_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_list_query_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_query_history(C.read_table(spark, data_dir, "query_history"))
+
+
+def query_history_shapes(history: DataFrame) -> DataFrame:
+    """How often each shape of statement was run, and in how many texts.
+
+    A shape has ``?`` for every quoted text and number, lower case, and single
+    spaces. Equal statements are counted first, so each text is changed once.
+    """
+    quoted = r"""'[^']*+(?:''[^']*+)*+(?:'|\z)|"[^"]*+(?:""[^"]*+)*+(?:"|\z)"""
+    shape = F.regexp_replace("query", quoted, "?")
+    shape = F.regexp_replace(shape, r"(?<![\p{L}0-9_])[0-9]++(?:\.[0-9]++)?", "?")
+    shape = F.btrim(F.regexp_replace(F.lower(shape), r"\s+", " "))
+    texts = history.where(F.col("query").isNotNull()).groupBy("query").agg(F.count(F.lit(1)).alias("n"))
+    return texts.groupBy(shape.alias("shape")).agg(F.sum("n").alias("runs"), F.count(F.lit(1)).alias("statements"))
+
+
+QUERY_HISTORY_SHAPES_SQL = r"""
+SELECT trim(regexp_replace(lower(regexp_replace(regexp_replace(query,
+           '''[^'']*(''''[^'']*)*(''|$)|"[^"]*(""[^"]*)*("|$)', '?', 'g'),
+           '(^|[^\pL0-9_])[0-9]+(\.[0-9]+)?', '\1?', 'g')), '\s+', ' ', 'g')) AS shape,
+       COUNT(*) AS runs, COUNT(DISTINCT query) AS statements
+FROM query_history WHERE query IS NOT NULL GROUP BY 1
+"""
+
+
+def run_query_history_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return query_history_shapes(C.read_table(spark, data_dir, "query_history"))

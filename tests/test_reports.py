@@ -45,6 +45,7 @@ WITH_SQL = [
     (summaries, "normalize_restaurant_names", False),
     (summaries, "shop_quarterly_trend", False),
     (summaries, "shop_rating_drift", False),
+    (history, "query_history_shapes", False),
     (accounts, "login_match_count", False),
     (accounts, "quarantine_account_changes", False),
     (accounts, "update_password", False),
