@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reviewlake.functions import parsing
-from reviewlake.plans import summaries
+from reviewlake.plans import loading, summaries
+from reviewlake.sources.catalog import open_database
 from reviewlake.sources.lines import accounts_from_csv
 
 
@@ -34,3 +35,11 @@ def test_small_groups_are_counted_exactly(spark):
     reviews = rows.selectExpr("neighborhood", "IF(i = 0, '', concat('shop ', id, ' ', i)) AS location", "id % 30 + 1 AS want")
     wanted = reviews.select("neighborhood", "want").distinct()
     assert summaries.distinct_shops_approx(reviews).join(wanted, "neighborhood").where("abs(shops - want) > 0.05 * want").count() == 0
+
+
+def test_checking_the_same_lines_again_adds_nothing(spark):
+    lines = spark.createDataFrame([("f", 1, "x,Shop,4,3,3.5"), ("f", 2, "7,Shop,4,3,3.5")], "file_name string, line_no long, line string")
+    lines = lines.withColumn("arrived_at", F.timestamp_seconds(F.lit(0)))
+    table = f"{open_database(spark)}.bad_lines"
+    first, second = [loading.validate_rating_lines(spark, lines, table).collect() for _ in range(2)]
+    assert first == second and [row["line_no"] for row in second] == [1]
