@@ -31,10 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        if links.join(links.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+        if _has_only_stars(links):
             return links
 
 
+def _has_only_stars(links: DataFrame) -> bool:
+    """Whether no root is itself a node and no node has two roots, which would join their components."""
+    chained = links.join(links.select(F.col("node").alias("root")), "root", "left_semi")
+    return chained.isEmpty() and links.groupBy("node").agg(F.count(F.lit(1)).alias("roots")).where("roots > 1").isEmpty()
+
+
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Each link as (node, other, smallest): ``smallest`` of the node and all it is linked to."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))

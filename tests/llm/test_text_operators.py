@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlake.llm import language_id, line_crf, line_dedup, merkle, nbest_pieces, packing, quality_rules, simhash, subword_model, url_filter
+from reviewlake.llm import components, language_id, line_crf, line_dedup, merkle, nbest_pieces, packing, quality_rules, simhash, subword_model, url_filter
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, row string, found string, runs string"
@@ -116,6 +116,13 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert partition(parent) == partition(found)
 
 
+@pytest.mark.parametrize("edges", [[(1, 4), (4, 3), (3, 5), (5, 2)], [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)]])
+def test_chains_are_one_component(spark, edges):
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    nodes = {node for edge in edges for node in edge}
+    assert sorted(map(tuple, found)) == [(node, min(nodes)) for node in sorted(nodes - {min(nodes)})]
+
+
 def test_one_of_each_group_stays(docs):
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
