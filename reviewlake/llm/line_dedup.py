@@ -11,7 +11,9 @@ A fingerprint carries the hashes of the lines around it, as far as the next
 fingerprint can be. Each occurrence is joined with the first one, both are
 followed line by line in either direction for as long as they agree, and the
 later run is deleted. First means the smallest document id, then the earliest
-line. What is kept of a group of copies is thus its first document.
+line. Where an occurrence goes on differently from the first one, each further
+line is deleted too if an earlier occurrence goes on the same way up to there.
+What is kept of a group of copies is thus its first document.
 
 Lines are compared without white space at their ends; lines without words are
 passed over. A null text stays null, and a text all of whose lines are repeats
@@ -20,7 +22,7 @@ becomes empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm.texts import byte_texts, fresh_name
-from reviewlake.sources.catalog import read_table
+from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 
 
 def winnowed(hashes: list[int], words: list[int], min_words: int, sure_words: int) -> list[tuple[int, int, bytes]]:
@@ -105,6 +107,12 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
 
 
+def _further_lines(around: Column, agreed: Column, line: Callable[[Column], Column], side: str) -> Column:
+    """(line, context) of the lines ``around`` a fingerprint after the first ``agreed``; equal contexts mean equal lines up to there."""
+    counts = F.slice(F.sequence(F.lit(0), F.size(around)), agreed + 2, F.size(around))
+    return F.transform(counts, lambda n: F.struct(line(n).alias("line"), F.xxhash64(F.lit(side), n, F.slice(around, 1, n)).alias("context")))
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 40, sure_words: int = 50) -> DataFrame:
     """(id, runs) for those of ``docs`` (id, text) with repeats: the first line and the line after the last of each."""
     prints = line_fingerprints(docs, min_words, sure_words)
@@ -116,14 +124,19 @@ def repeated_runs(docs: DataFrame, min_words: int = 40, sure_words: int = 50) ->
         .drop("n")
     )
     later = prints.join(firsts, "digest").where(place != F.col("first")["place"])
-    runs = later.select(
-        "id",
-        F.struct(
-            (F.col("start") - _agreeing(F.col("before"), F.col("first")["before"])).alias("start"),
-            (F.col("stop") + _agreeing(F.col("after"), F.col("first")["after"])).alias("stop"),
-        ).alias("run"),
-    )
-    return runs.groupBy("id").agg(F.collect_list("run").alias("runs"))
+    agreed = later.withColumns({f"{side}_agreed": _agreeing(F.col(side), F.col("first")[side]) for side in ("before", "after")})
+    above = _further_lines(F.col("before"), F.col("before_agreed"), lambda n: F.col("start") - n, "before")
+    below = _further_lines(F.col("after"), F.col("after_agreed"), lambda n: F.col("stop") + n - 1, "after")
+    run = F.struct((F.col("start") - F.col("before_agreed")).alias("start"), (F.col("stop") + F.col("after_agreed")).alias("stop"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Read three times below, and much smaller than the fingerprints.
+    compared = agreed.select("id", "digest", run.alias("run"), F.concat(above, below).alias("further")).checkpoint()
+    lines = compared.select("id", "digest", F.inline("further"))
+    line_place, context = F.struct("id", "line"), ["digest", "context"]
+    earliest = lines.groupBy(*context).agg(F.min(line_place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = lines.join(earliest, context).where(line_place != F.col("earliest"))
+    runs = compared.select("id", "run").unionAll(repeated.select("id", F.struct(F.col("line").alias("start"), (F.col("line") + 1).alias("stop"))))
+    return runs.groupBy("id").agg(F.collect_set("run").alias("runs"))
 
 
 def without_runs(text: Column, runs: Column) -> Column:

@@ -138,6 +138,47 @@ def test_repeated_runs_go_and_first_ones_stay(spark, docs):
     assert line_dedup.remove_repeated_runs(docs).count() == docs.count()
 
 
+def test_copies_of_edited_copies_go_whole(spark):
+    rows, kept = [], {}
+    for i in range(0, 60, 3):
+        start, end = prose(i, 60, 60), prose(i + 1, 60, 60)
+        edited = f"{start}\nnew words in line {i}\n{end}"
+        rows += [(i, f"{start}\nold words in line {i}\n{end}"), (i + 1, edited), (i + 2, edited)]
+        kept |= {i: rows[-3][1], i + 1: f"new words in line {i}", i + 2: ""}
+    found = line_dedup.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == kept
+
+
+def test_every_line_of_a_long_repeat_goes(spark):
+    chosen = random.Random(5)
+    pool = [prose(i, chosen.choice([3, 9, 14, 30, 45]), 99) for i in range(12)]
+    texts = [[chosen.choice(pool)] for _ in range(60)]
+    for text in texts:
+        while len(text) < 12:
+            source = chosen.choice(texts)
+            at = chosen.randrange(len(source))
+            text += source[at : at + 5] if chosen.random() < 0.7 else [chosen.choice(pool)]
+    words = lambda lines: sum(len(line.split()) for line in lines)
+
+    def repeated(least: int) -> list[set[int]]:
+        """Lines of each text in a run of at least so many words that begins earlier too."""
+        gone = [set() for _ in texts]
+        for i, text in enumerate(texts):
+            for j, other in enumerate(texts[: i + 1]):
+                for a, b in product(range(len(text)), range(len(other))):
+                    n = 0
+                    while (j, b) < (i, a) and a + n < len(text) and b + n < len(other) and text[a + n] == other[b + n]:
+                        n += 1
+                    if n and words(text[a : a + n]) >= least:
+                        gone[i] |= set(range(a, a + n))
+        return gone
+
+    table = spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "id long, text string").coalesce(1)
+    found = {row["id"]: {line for run in row["runs"] for line in range(run["start"], run["stop"])} for row in line_dedup.repeated_runs(table).collect()}
+    for i, (sure, possible) in enumerate(zip(repeated(50), repeated(40))):
+        assert sure <= found.get(i, set()) <= possible
+
+
 def test_merkle_edits(docs):
     found = {row["doc_id"]: row for row in merkle.compare_with_edits(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).coalesce(1).sort("doc_id").select("doc_id", "text")).collect()}
     for i, text in enumerate(TEXTS):
