@@ -3,8 +3,10 @@
 Paragraphs are lines and sections end at blank lines. A section's digest is
 made from those of its paragraphs and the root from those of the sections, so
 equal roots mean equal texts, and below differing roots only the branches that
-differ lead to what was edited. Short marks of the sentences tell how alike
-two texts are where whole paragraphs differ.
+differ lead to what was edited. Short marks of runs of a few words tell how
+alike two texts are where whole paragraphs differ. The words themselves decide
+where a run ends, so that an edit changes only the runs around it, however
+long the sentence.
 
 All of it is built-in functions in one projection. A null text is empty.
 """
@@ -17,9 +19,12 @@ from pyspark.sql import functions as F
 from reviewlake.llm.texts import let
 from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 
+#: Spaces, and each character of a script that is written without them. The range, tested first, is faster than the scripts.
+WORD_ENDS = r" |(?<=[\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
+
 
 def merkle_tree(text: Column) -> Column:
-    """Struct of ``root``, ``sections`` (digest and paragraph digests) and sentence ``marks``."""
+    """Struct of ``root``, ``sections`` (digest and paragraph digests) and ``marks`` of runs of words."""
     digest = lambda value: F.sha2(value, 256)
     section = lambda text: let(
         F.transform(F.split(text, "\n"), digest),
@@ -30,19 +35,28 @@ def merkle_tree(text: Column) -> Column:
         lambda text: let(
             F.transform(F.split(text, "\n\n"), section),
             lambda sections: F.struct(
-                digest(F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"), sentence_marks(text).alias("marks")
+                digest(F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"), word_marks(text).alias("marks")
             ),
         ),
     )
 
 
-def sentence_marks(text: Column) -> Column:
-    """Hashes of the distinct sentences and table cells of ``text``."""
-    return F.array_distinct(F.transform(F.split(text, r"[.!?|\n]+ *"), lambda sentence: F.xxhash64(sentence)))
+def word_marks(text: Column) -> Column:
+    """Hashes of the distinct runs of words of ``text``.
+
+    A run ends with its sentence or table cell, and after each word whose hash
+    is no larger than the next word's: after two words on average, and at least
+    once in each round of words that repeat. Hashes have 32 bits, as marks are
+    only compared between two texts.
+    """
+    ends_run = lambda hashes, i: hashes[i] <= F.get(hashes, i + 1)
+    cut = lambda words, hashes: F.transform(words, lambda word, i: F.when(ends_run(hashes, i), F.concat(word, F.lit("\n"))).otherwise(word))
+    runs = let(F.split(text, WORD_ENDS), lambda words: let(F.transform(words, lambda word: F.hash(word)), lambda hashes: F.array_join(cut(words, hashes), " ")))
+    return F.array_distinct(F.transform(F.split(runs, r"[.!?|\n]+ *"), lambda run: F.hash(run)))
 
 
 def likeness(marks: Column, others: Column) -> Column:
-    """Share of sentences that two texts have in common: 0 for none, 1 for all."""
+    """Share of runs of words that two texts have in common: 0 for none, 1 for all."""
     return 2 * F.size(F.array_intersect(marks, others)) / (F.size(marks) + F.size(others))
 
 
@@ -87,7 +101,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     wanted = linked.select(F.col("next_row").alias("row"), F.col("row").alias("to"), "doc_id", half.cast("int").alias("half"), "n_chars")
     # Each text travels to its row's task once; from there only a beginning and the marks go on.
     sent = rows.join(wanted, "row").select(
-        F.col("to").alias("row"), "doc_id", "half", "n_chars", F.substring("text", F.lit(1), F.col("half")).alias("beginning"), sentence_marks(F.col("text")).alias("next_marks")
+        F.col("to").alias("row"), "doc_id", "half", "n_chars", F.substring("text", F.lit(1), F.col("half")).alias("beginning"), word_marks(F.col("text")).alias("next_marks")
     )
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "beginning")
     both = rows.join(sent, "row").select("doc_id", "n_chars", "next_marks", merkle_tree(F.col("text")).alias("tree"), edited.alias("edited"))

@@ -190,6 +190,14 @@ def test_merkle_edits(docs):
     assert found[1]["fingerprint"] == found[2]["fingerprint"] and found[1]["near_next"] == 1.0
 
 
+def test_half_edited_texts_stay_alike(spark):
+    texts = [prose(i, words, words).rstrip(".") for i, words in enumerate([12, 30, 200, 3000])]
+    texts += ["over and over " * 300, "河岸边的老房子和树下的石头都在早晨的阳光里"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for row in merkle.compare_with_edits(table).collect():
+        assert row["near_edited"] > max(0.1, row["near_next"])
+
+
 def test_url_rules(spark):
     urls = {"https://A.Example.com/en/1": "example.com/en/", "http://www.example.com/en/x?q": "www.example.com/en/", "x://b.net/es/": "net/es/", "x://b.com": None, "b.com/": None, None: None, "": None, "http://c.com/?a": "com/"}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
