@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.llm.texts import byte_texts, fresh_name
+from reviewlake.llm.texts import byte_texts, fresh_name, identified
 from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 
 
@@ -164,12 +164,11 @@ def without_runs(text: Column, runs: Column) -> Column:
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 40, sure_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs taken out of ``text_col``, and all rows and columns kept.
 
-    Rows that share an id, or have none, are told apart by their place, so
-    ``docs`` must be a stored table that reads the same each time. Rows without
-    an id count as the last.
+    Rows that share an id, or have none, are told apart by their place. Rows
+    without an id count as the last.
     """
     row, runs = fresh_name(docs, "row"), fresh_name(docs, "runs")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = identified(docs, row)
     order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     found = repeated_runs(numbered.select(order.alias("id"), F.col(text_col).alias("text")), min_words, sure_words)
     found = found.select(F.col("id")["row"].alias(row), F.col("runs").alias(runs))

@@ -3,28 +3,34 @@
 Paragraphs are lines and sections end at blank lines. A section's digest is
 made from those of its paragraphs and the root from those of the sections, so
 equal roots mean equal texts, and below differing roots only the branches that
-differ lead to what was edited. Short marks of runs of a few words tell how
-alike two texts are where whole paragraphs differ. The words themselves decide
-where a run ends, so that an edit changes only the runs around it, however
-long the sentence.
+differ lead to what was edited.
 
-All of it is built-in functions in one projection. A null text is empty.
+The tree's leaves are runs of a few words. The words themselves decide where a
+run ends, so that an edit changes only the runs around it, however long the
+sentence. A fingerprint is the root followed by a sample of the leaves, those
+with the smallest hashes, so that two fingerprints also tell how alike their
+texts are.
+
+All of it is built-in functions in one projection. A null text is empty, and
+equal rows have equal fingerprints.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlake.llm.texts import let
-from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
+
+#: Leaves in a fingerprint, and hex digits of a root and of a leaf.
+LEAVES, ROOT_DIGITS, LEAF_DIGITS = 64, 64, 8
 
 #: Spaces, and each character of a script that is written without them. The range, tested first, is faster than the scripts.
 WORD_ENDS = r" |(?<=[\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 
 
 def merkle_tree(text: Column) -> Column:
-    """Struct of ``root``, ``sections`` (digest and paragraph digests) and ``marks`` of runs of words."""
+    """Struct of ``root``, ``sections`` (digest and paragraph digests) and ``leaves``, the smallest hashes of runs of words."""
     digest = lambda value: F.sha2(value, 256)
     section = lambda text: let(
         F.transform(F.split(text, "\n"), digest),
@@ -35,29 +41,40 @@ def merkle_tree(text: Column) -> Column:
         lambda text: let(
             F.transform(F.split(text, "\n\n"), section),
             lambda sections: F.struct(
-                digest(F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"), word_marks(text).alias("marks")
+                digest(F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"), leaf_sample(text).alias("leaves")
             ),
         ),
     )
 
 
-def word_marks(text: Column) -> Column:
-    """Hashes of the distinct runs of words of ``text``.
+def leaf_sample(text: Column) -> Column:
+    """The smallest hashes of the distinct runs of words of ``text``, in hex and in order.
 
     A run ends with its sentence or table cell, and after each word whose hash
     is no larger than the next word's: after two words on average, and at least
-    once in each round of words that repeat. Hashes have 32 bits, as marks are
+    once in each round of words that repeat. Hashes have 32 bits, as leaves are
     only compared between two texts.
     """
     ends_run = lambda hashes, i: hashes[i] <= F.get(hashes, i + 1)
     cut = lambda words, hashes: F.transform(words, lambda word, i: F.when(ends_run(hashes, i), F.concat(word, F.lit("\n"))).otherwise(word))
     runs = let(F.split(text, WORD_ENDS), lambda words: let(F.transform(words, lambda word: F.hash(word)), lambda hashes: F.array_join(cut(words, hashes), " ")))
-    return F.array_distinct(F.transform(F.split(runs, r"[.!?|\n]+ *"), lambda run: F.hash(run)))
+    hashes = F.transform(F.split(runs, r"[.!?|\n]+ *"), lambda run: F.hash(run).cast("long").bitwiseAND(0xFFFFFFFF))
+    smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAVES)
+    return F.transform(smallest, lambda leaf: F.lower(F.lpad(F.hex(leaf), LEAF_DIGITS, "0")))
 
 
-def likeness(marks: Column, others: Column) -> Column:
-    """Share of runs of words that two texts have in common: 0 for none, 1 for all."""
-    return 2 * F.size(F.array_intersect(marks, others)) / (F.size(marks) + F.size(others))
+def fingerprint(tree: Column) -> Column:
+    """The root's hex digits, then those of the sampled leaves."""
+    return F.concat(tree["root"], F.array_join(tree["leaves"], ""))
+
+
+def likeness(leaves: Column, others: Column) -> Column:
+    """Share of runs of words that two texts have in common, from their sampled leaves: 0 for none, 1 for all.
+
+    The smallest leaves of both samples together are a fair sample of both texts.
+    """
+    both = F.slice(F.array_sort(F.array_union(leaves, others)), 1, LEAVES)
+    return let(both, lambda both: F.size(F.array_intersect(F.array_intersect(both, leaves), others)) / F.size(both))
 
 
 def changed_paragraphs(tree: Column, edited: Column) -> Column:
@@ -67,57 +84,15 @@ def changed_paragraphs(tree: Column, edited: Column) -> Column:
     return F.when(tree["root"] == edited["root"], F.array().cast("array<string>")).otherwise(found)
 
 
-def following_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` (row, ...) with ``next_row``, the next one in ``order``; the first follows the last.
-
-    Rows are sorted in ranges. Only each range's first row is needed to link
-    the ranges, so no task sees more than a range.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    # Range bounds are drawn from a sample, so the ranges are written once and read from there.
-    ranged = rows.withColumn("key", F.struct(*order)).repartitionByRange("key").withColumn("part", F.spark_partition_id()).checkpoint()
-    firsts = ranged.groupBy("part").agg(F.min_by("row", "key").alias("first"))
-    in_order = Window.orderBy("part")  # as many rows as there are ranges
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = firsts.select("part", F.coalesce(F.lead("first").over(in_order), F.first("first").over(everything)).alias("after"))
-    within = F.lead("row").over(Window.partitionBy("part").orderBy("key"))
-    return ranged.withColumn("within", within).join(after, "part").withColumn("next_row", F.coalesce("within", "after")).drop("part", "key", "within", "after")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of ``docs`` (doc_id, text) and of each text with its second half edited.
-
-    The last half of a text is replaced by as much of the beginning of the next
-    document, in order of id. Documents without an id come last; those that
-    share one follow each other. ``docs`` must be a stored table that reads the
-    same each time, since rows are told apart by their place.
-    """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = numbered.select("row", "doc_id", F.char_length("text").cast("long").alias("n_chars"))
-    # Both joins below need each text by its row and nothing else, so that one shuffle serves both.
-    rows = numbered.select("row", "text")
-    linked = following_rows(sizes, [F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("row").alias("at")])
-    half = F.floor(F.col("n_chars") / 2)
-    wanted = linked.select(F.col("next_row").alias("row"), F.col("row").alias("to"), "doc_id", half.cast("int").alias("half"), "n_chars")
-    # Each text travels to its row's task once; from there only a beginning and the marks go on.
-    sent = rows.join(wanted, "row").select(
-        F.col("to").alias("row"), "doc_id", "half", "n_chars", F.substring("text", F.lit(1), F.col("half")).alias("beginning"), word_marks(F.col("text")).alias("next_marks")
-    )
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "beginning")
-    both = rows.join(sent, "row").select("doc_id", "n_chars", "next_marks", merkle_tree(F.col("text")).alias("tree"), edited.alias("edited"))
-    trees = both.withColumn("edited_tree", merkle_tree(F.col("edited")))
-    return trees.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("tree.root").alias("fingerprint"),
-        F.col("edited_tree.root").alias("edited_fingerprint"),
-        likeness(F.col("tree.marks"), F.col("edited_tree.marks")).alias("near_edited"),
-        likeness(F.col("tree.marks"), F.col("next_marks")).alias("near_next"),
-        F.size(changed_paragraphs(F.col("tree"), F.col("edited_tree"))).alias("n_changed_paragraphs"),
+def compare(text: Column, edited: Column, other_leaves: Column) -> Column:
+    """Fingerprints of ``text`` and ``edited``, how alike they are, and how alike ``text`` is to a third text's leaves."""
+    return let(
+        F.struct(merkle_tree(text).alias("own"), merkle_tree(edited).alias("edited")),
+        lambda trees: F.struct(
+            fingerprint(trees["own"]).alias("fingerprint"),
+            fingerprint(trees["edited"]).alias("edited_fingerprint"),
+            likeness(trees["own"]["leaves"], trees["edited"]["leaves"]).alias("near_edited"),
+            likeness(trees["own"]["leaves"], other_leaves).alias("near_other"),
+            F.size(changed_paragraphs(trees["own"], trees["edited"])).alias("n_changed_paragraphs"),
+        ),
     )
-
-
-def run_merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint beside that of its edited text."""
-    return compare_with_edits(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -9,7 +9,12 @@ it need not.
 No piece reaches over the start of a word (``▁`` only begins a piece), so the
 lattice falls apart into one small lattice for each word. The forward pass also
 tells how much a word's second-best way loses. The few words of a text that
-lose least are searched, and its best segmentations combined from theirs.
+lose least are searched, and its best segmentations combined from theirs. New
+words take the forward pass together, a place at a time.
+
+Pieces are scored by log-probabilities that fall with their rank in the
+vocabulary, as in natural text. As in the library's own encoding, a text begins
+with a space of its own.
 
 Decoding joins the pieces again. Characters that no piece covers are written
 as UTF-8 byte pieces, and so are white space other than single spaces and a
@@ -18,17 +23,20 @@ literal ``▁``, which makes the round trip exact for every text.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import sys
 from bisect import insort
-from collections.abc import Callable, Iterator
-from heapq import heappop, heappush, nsmallest
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
 from itertools import chain
 from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +52,66 @@ LONG = 64
 RESULT = "array<struct<score: double, ids: array<int>>>"
 
 
+class CommonPieces:
+    """Forward Viterbi pass over many words at once, for words of the vocabulary's most common characters.
+
+    The pieces' beginnings are the states of a table that has a row for each
+    state and a column for each character; state 0 goes nowhere.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[tuple[int, ...], float]], characters: int = 127):
+        counts = Counter(chain.from_iterable(pieces))
+        common = [char for char, _ in counts.most_common() if char in pieces and ord(char) < 1 << 16][:characters]
+        self.column = np.zeros(1 << 16, "u1")
+        self.column[[ord(char) for char in common]] = np.arange(1, len(common) + 1)
+        self.spells = re.compile(f" ?[{re.escape(''.join(common))}]{{1,{LONG - 1}}}").fullmatch
+        states = {"": 1}
+        for piece in pieces:
+            if set(piece) <= set(common):
+                for end in range(1, len(piece) + 1):
+                    states.setdefault(piece[:end], len(states) + 1)
+        self.next = np.zeros((len(states) + 1, len(common) + 1), "i4")
+        self.id, self.score = np.full(len(states) + 1, -1, "i4"), np.full(len(states) + 1, -inf)
+        for name, state in states.items():
+            if name:
+                self.next[states[name[:-1]], self.column[ord(name[-1])]] = state
+            if name in pieces:
+                (self.id[state],), self.score[state] = pieces[name]
+
+    def forward(self, words: list[str]) -> list[tuple[float, tuple[int, ...], float]]:
+        """Best score and ids of every word, and the loss of its second-best segmentation."""
+        if not words:
+            return []
+        lengths = np.fromiter(map(len, words), "i8", len(words))
+        rows, longest = np.arange(len(words)), int(lengths.max())
+        columns = np.zeros((len(words), longest + 1), "u1")
+        columns[np.arange(longest + 1) < lengths[:, None]] = self.column[np.frombuffer("".join(words).encode("utf-16-le"), "<u2")]
+        reach, second = np.full((2, longest + 1, len(words)), -inf)
+        begin, piece = np.zeros((2, longest + 1, len(words)), "i4")
+        reach[0] = 0
+        for start in range(longest):
+            own, end = rows[lengths > start], start
+            state = self.next[1, columns[own, end]]
+            while state.any():
+                own, state, end = own[state > 0], state[state > 0], end + 1
+                whole = self.id[state] >= 0
+                at, ids, score = own[whole], self.id[state[whole]], self.score[state[whole]]
+                way, other, best = reach[start, at] + score, second[start, at] + score, reach[end, at]
+                better = way > best
+                second[end, at] = np.where(better, np.maximum(best, other), np.maximum(second[end, at], way))
+                at = at[better]
+                reach[end, at], begin[end, at], piece[end, at] = way[better], start, ids[better]
+                state = self.next[state, columns[own, end]]
+        steps, at = [], lengths
+        while at.any():
+            steps.append(np.where(at > 0, piece[at, rows], -1))
+            at = begin[at, rows]
+        ids = np.stack(steps[::-1], axis=1)
+        spare = (ids < 0).sum(axis=1).tolist()
+        score = reach[lengths, rows]
+        return [(s, tuple(own[n:]), loss) for s, own, n, loss in zip(score.tolist(), ids.tolist(), spare, (score - second[lengths, rows]).tolist())]
+
+
 class PieceVocabulary:
     """Pieces, ids and scores of a SentencePiece model file with byte pieces.
 
@@ -61,12 +129,16 @@ class PieceVocabulary:
         whole = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         # Pieces of several spaces are left out: runs of spaces are written as bytes.
         # Their scores, like those of other pieces that are never used, are far below all others.
-        self.pieces = {self.names[i]: ((i,), model.get_score(i)) for i in whole if SPACE not in self.names[i][1:] and model.get_score(i) > -1e8}
+        usable = [i for i in whole if SPACE not in self.names[i][1:] and model.get_score(i) > -1e8]
+        total = sum(1 / (rank + 2) for rank in range(len(usable)))
+        ranked = enumerate(sorted(usable, key=model.get_score, reverse=True))
+        self.pieces = {self.names[i]: ((i,), -math.log((rank + 2) * total)) for rank, i in ranked}
         self.unknown = min(score for _, score in self.pieces.values()) - 10.0
         # Beginnings of pieces map to () unless they are pieces themselves.
         self.begun = dict.fromkeys((name[:end] for name in self.pieces for end in range(1, len(name))), ()) | self.pieces
         self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
         self.before: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.common = CommonPieces({SPACE: self.alone(SPACE)} | self.pieces)
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple[int, ...]]]]]:
         """Forward Viterbi pass over ``word``.
@@ -129,19 +201,26 @@ class PieceVocabulary:
             found.append((reach[-1] - loss, tuple(ids)))
         return found
 
+    def meet(self, parts: Iterable[str]) -> None:
+        """Find the best segmentations of those of ``parts`` that are new, for ``first``."""
+        if len(self.known) >= self.max_words:
+            self.before = self.known.copy()
+            self.known.clear()
+        new = [part for part in parts if part not in self.known]
+        self.known.update((part, self.before[part]) for part in new if part in self.before)
+        new = [part for part in new if part not in self.before and self.common.spells(part)]
+        self.known.update(zip(new, self.common.forward([part.replace(" ", SPACE) for part in new])))
+
     def first(self, part: str) -> tuple[float, tuple[int, ...], float]:
         """Best score and ids of a match of ``WORD``, and the loss of its second-best segmentation.
 
         White space has one segmentation, its bytes.
         """
-        found = self.before.get(part)
+        found = self.known.get(part)
         if found is None:
             found = self.forward(part.replace(" ", SPACE)) if part.strip(PLAIN) else (0.0, self.spelled(part), inf)
-        if len(part) <= LONG:
-            if len(self.known) >= self.max_words:
-                self.before = self.known.copy()
-                self.known.clear()
-            self.known[part] = found
+            if len(part) <= LONG:
+                self.known[part] = found
         return found
 
     def forward(self, word: str) -> tuple[float, tuple[int, ...], float]:
@@ -181,13 +260,16 @@ class PieceVocabulary:
 
     def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best segmentations of a whole text as (score, ids), best first."""
-        known, parts = self.known.get, WORD.findall(text)
+        return self.encode_parts(WORD.findall(" " + text) if text else [])
+
+    def encode_parts(self, parts: list[str]) -> list[tuple[float, np.ndarray]]:
+        known = self.known.get
         return combined([known(part) or self.first(part) for part in parts], self.n, lambda i: self.search(parts[i].replace(" ", SPACE)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
         spelled = {i: bytes([b]) for b, i in self.bytes.items()}
-        return b"".join(spelled.get(i) or self.names[i].replace(SPACE, " ").encode() for i in ids).decode("utf-8", "surrogatepass")
+        return b"".join(spelled.get(i) or self.names[i].replace(SPACE, " ").encode() for i in ids).decode("utf-8", "surrogatepass")[1:]
 
 
 #: A word with the one space before it, or white space and ``▁`` to be written as bytes.
@@ -207,7 +289,9 @@ def combined(words: list[tuple], n: int, search: Callable[[int], list[tuple]]) -
         return [(0.0, np.zeros(0, "int32"))]
     scores, firsts, gaps = zip(*words)
     base = sum(scores)
-    departing = [i for i in nsmallest(n - 1, range(len(words)), key=gaps.__getitem__) if gaps[i] < inf]
+    losses = np.array(gaps)
+    nearest = np.argpartition(losses, min(n, len(words)) - 1)[: n - 1]
+    departing = [i for i in nearest[np.argsort(losses[nearest])].tolist() if gaps[i] < inf]
     choices = {i: search(i) for i in departing}
     # A state takes option ``rank`` of word ``departing[at]``; words after it keep their best. ``taken`` holds the earlier departures.
     results, queue = [(base, ())], []
@@ -243,26 +327,29 @@ def _vocabulary(path: str, n: int) -> PieceVocabulary:
     return kept[path, n]
 
 
-def encode(docs: DataFrame, vocabulary: str, n: int = 4, flush_ids: int = 1_000_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, n: int = 4, flush_bytes: int = 2_000_000) -> DataFrame:
     """``docs`` with ``segmentations`` of its ``text``: up to ``n``, best first, as structs of score and ids.
 
     A null text gives null, an empty one a single segmentation without ids.
     A column of that name stays, and the new one gets an underscore.
-    ``vocabulary`` is a model file that every executor can read. Rows leave the
-    task whenever ``flush_ids`` ids have come together.
+    ``vocabulary`` is a model file that every executor can read. Rows are
+    encoded and leave the task about ``flush_bytes`` of text at a time. Equal
+    rows are encoded each; segmentations with equal scores come in any order.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(vocabulary, n)
         for batch in batches:
-            begin, size, found = 0, 0, []
-            for text in batch.column(place):
-                found.append(own.encode(text.as_py()) if text.is_valid else None)
-                size += sum(len(ids) for _, ids in found[-1] or ())
-                if size >= flush_ids:
-                    yield joined(batch.slice(begin, len(found)), found)
-                    begin, size, found = begin + len(found), 0, []
-            yield joined(batch.slice(begin), found)
+            texts = batch.column(place)
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().cumsum()
+            begin = 0
+            while begin < len(texts):
+                # About as many rows at a time as have so many bytes, and at least one.
+                end = max(int(np.searchsorted(sizes, flush_bytes + (sizes[begin - 1] if begin else 0), "right")), begin + 1)
+                parts = [text and WORD.findall(" " + text) for text in texts[begin:end].to_pylist()]
+                own.meet(set(chain.from_iterable(filter(None, parts))))
+                yield joined(batch.slice(begin, end - begin), [None if own_parts is None else own.encode_parts(own_parts or []) for own_parts in parts])
+                begin = end
 
     def joined(rows: pa.RecordBatch, found: list) -> pa.RecordBatch:
         ways = [way for text in found for way in text or ()]

@@ -84,13 +84,9 @@ class Words:
         return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())), counts
 
 
-def bit_places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return hashes >> np.uint64(64 - bits.bit_length() + 1)
-
-
 def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash has its bit set in ``bitmap``, an array of 64-bit words whose number is a power of 2."""
-    places = bit_places(hashes, 64 * len(bitmap))
+    places = hashes >> np.uint64(64 - (64 * len(bitmap)).bit_length() + 1)
     return (bitmap[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
 
 

@@ -1,11 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints of 64 bits.
 
 Two documents are linked when their fingerprints differ in at most a few bits.
-Fingerprints are cut into so few segments that, among two linked ones, some
-segment differs in one bit at most. For each bit, the index holds the bit's
-segment with that bit deleted; two segments that differ in at most one bit
-share such a variant. Equal variants bring candidates together, and every
-candidate is verified against the whole fingerprint.
+Fingerprints are cut into one segment more than that, so that among two linked
+ones some pair of segments differs in one bit at most. For each pair and each
+of its bits, the index holds the pair with that bit deleted; two fingerprints
+that differ in at most one bit there share such a variant. Equal variants bring
+candidates together, and every candidate is verified against the whole
+fingerprint.
+
+For 4 bits a variant has some 25 bits. Unrelated fingerprints share one by
+chance: about as many pairs as there are fingerprints at 250,000 of them, and a
+hundred for each at 25 million. Beyond that, ``near_links`` needs longer keys.
 
 Copies share a fingerprint and are indexed once. The candidates of a variant
 are not written out as pairs: each bucket yields only as many links as connect
@@ -18,6 +23,7 @@ A text without words, or null, has fingerprint zero and is linked like any other
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import connected_components
-from reviewlake.llm.texts import byte_texts, fresh_name
+from reviewlake.llm.texts import byte_texts, fresh_name, identified
 from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 
 BITS = 64
@@ -64,9 +70,10 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def variant_masks(max_bits: int) -> list[int]:
-    """For every bit, the other bits of its segment, as signed 64-bit numbers."""
-    segments = np.array_split(np.arange(BITS), max_bits // 2 + 1)
-    masks = [sum(1 << int(other) for other in segment if other != bit) for segment in segments for bit in segment]
+    """For every pair of segments and each of its bits, the pair's other bits, as signed 64-bit numbers."""
+    segments = np.array_split(np.arange(BITS), max(max_bits, 1) + 1)
+    pairs = [np.concatenate(pair) for pair in combinations(segments, 2)]
+    masks = [sum(1 << int(other) for other in pair if other != bit) for pair in pairs for bit in pair]
     return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
 
@@ -137,11 +144,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of every group, that with the smallest id, and all columns.
 
-    Rows that share an id, or have none, are told apart by their place, so
-    ``docs`` must be a stored table that reads the same each time.
+    Rows that share an id, or have none, are told apart by their place.
     """
     row, text = fresh_name(docs, "row"), F.col(text_col).alias("text")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = identified(docs, row)
     order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     groups = near_groups(numbered.select(order.alias("id"), text), "id", "text", shingle_words, max_bits)
     first = groups.where(F.col("id")["row"] == F.col("group")["row"]).select(F.col("id")["row"].alias(row))

@@ -1,15 +1,10 @@
 """Likelihood of texts under a subword model that sums over all segmentations.
 
-The pieces are those of an existing vocabulary. Their scores start from its
-ranks and are then estimated on the corpus: each round takes the expected
-number of times that every piece occurs, over all ways to cut every distinct
-word. A text's probability is the sum over all its segmentations, found by a
-forward recursion in log space. Pieces never reach over the start of a word,
-so that sum is a product over words, and each distinct word is worked out once.
-
-Words of the corpus are edges of the lattice too: a word seen ``c`` times among
-``N`` tokens, ``V`` of them distinct, has the probability ``c / (N + V + 1)`` as
-a whole, and cuts into pieces share what is left for new words.
+The pieces are those of an existing vocabulary, and their log-probabilities
+follow from its ranks. A text's probability is the sum over all its
+segmentations, found by a forward recursion in log space. Pieces never reach
+over the start of a word, so that sum is a product over words, and each
+distinct word of the corpus is worked out once.
 
 A plain word model with add-half smoothing serves as comparison. Word counts
 grow with the corpus: scores of up to ``head_words`` frequent words are sent to
@@ -63,21 +58,18 @@ class SubwordModel:
         self.pieces = pieces
         self.begun = {name[:end] for name in pieces for end in range(1, len(name))}
 
-    def lattice(self, word: bytes) -> tuple[list[float], list[tuple[int, int, bytes, float]]]:
-        """Forward recursion over a word.
-
-        For every place, the log of the summed probability of all ways to reach
-        it; and the lattice's (start, end, piece, log-probability), by start.
-        """
-        get, begun, size, edges = self.pieces.get, self.begun, len(word), []
+    def log_probability(self, word: bytes) -> float:
+        """Of a word, or of ``END``: the forward recursion's value at the word's last place."""
+        spelled = word if word == END else b" " + word
+        get, begun, size = self.pieces.get, self.begun, len(spelled)
+        # The log of the summed probability of all ways to reach each place.
         reach: list[float | None] = [0.0] + [None] * size
         for start in range(size):
             here = reach[start]
             for end in range(start + 1, size + 1):
-                part = word[start:end]
+                part = spelled[start:end]
                 score = get(part)
                 if score is not None:
-                    edges.append((start, end, part, score))
                     way, others = here + score, reach[end]
                     if others is None:
                         reach[end] = way
@@ -87,23 +79,7 @@ class SubwordModel:
                         reach[end] = others + log1p(exp(way - others))
                 if part not in begun:
                     break
-        return reach, edges
-
-    def log_probability(self, word: bytes) -> float:
-        """Of a word, or of ``END``."""
-        return self.lattice(word if word == END else b" " + word)[0][-1]
-
-    def add_expected(self, word: bytes, totals: dict[bytes, float]) -> None:
-        """Add to ``totals`` how often each piece is expected in ``word``."""
-        spelled = word if word == END else b" " + word
-        reach, edges = self.lattice(spelled)
-        # Probability that a segmentation of the word has a cut here, from the end backwards.
-        cut = [0.0] * len(spelled) + [1.0]
-        for start, end, piece, score in reversed(edges):
-            if cut[end] > 0:
-                share = cut[end] * exp(reach[start] + score - reach[end])
-                cut[start] += share
-                totals[piece] = totals.get(piece, 0.0) + share
+        return reach[-1]
 
 
 def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
@@ -134,29 +110,6 @@ def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_pieces(counts: DataFrame, pieces: dict[bytes, float], rounds: int = 2, prior: float = 0.1) -> dict[bytes, float]:
-    """``pieces`` with log-probabilities estimated on every distinct word with a count.
-
-    Each piece gets ``prior`` occurrences more than expected. The driver
-    receives one number for each piece of the vocabulary.
-    """
-    for _ in range(rounds):
-        shared = counts.sparkSession.sparkContext.broadcast(pieces)
-
-        def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, totals = SubwordModel(shared.value), {}
-            for batch in batches:
-                for word in batch.column("word").to_pylist():
-                    model.add_expected(word, totals)
-            yield pa.record_batch([pa.array(totals.keys(), pa.binary()), pa.array(totals.values(), pa.float64())], names=["piece", "n"])
-
-        rows = counts.where("n > 0").select("word").mapInArrow(expected, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
-        found = {bytes(row["piece"]): row["n"] for row in rows}
-        total = math.log(sum(found.values()) + prior * len(pieces))
-        pieces = {piece: math.log(found.get(piece, 0.0) + prior) - total for piece in pieces}
-    return pieces
-
-
 def scored_words(counts: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
     """``counts`` (word, n) with ``base`` and ``score``, each word's log10 probability under both models."""
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
@@ -170,15 +123,11 @@ def scored_words(counts: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
             found = pa.array([model.log_probability(word) for word in words.to_pylist()], pa.float64())
             yield pa.record_batch([words, batch.column("n"), found], names=["word", "n", "cut"])
 
-    whole = F.log(F.col("n") / (tokens + distinct + 1))
-    # Without a corpus, or for a word it lacks, the cuts into pieces are all there is.
-    in_pieces = F.col("cut") + math.log((distinct + 1) / (tokens + distinct + 1))
-    either = F.greatest(whole, in_pieces) + F.log1p(F.exp(F.least(whole, in_pieces) - F.greatest(whole, in_pieces)))
     return counts.mapInArrow(cut, "word binary, n long, cut double").select(
         "word",
         "n",
         F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1))).alias("base"),
-        (F.when(F.col("n") > 0, either).otherwise(in_pieces) / math.log(10)).alias("score"),
+        (F.col("cut") / math.log(10)).alias("score"),
     )
 
 
@@ -198,14 +147,13 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
 def score_texts(docs: DataFrame, vocabulary: str, head_words: int = 200_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``learn``, which tells whether both
-    models learn from the row; scores are log10 probabilities. ``docs`` must be
-    a stored table that reads the same each time.
+    ``docs`` has ``doc_id``, ``text`` and ``learn``, which tells whether the word
+    model learns from the row; scores are log10 probabilities.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = word_counts(docs).checkpoint()
-    words = scored_words(counts, learn_pieces(counts, ranked_pieces(vocabulary))).checkpoint()
+    words = scored_words(counts, ranked_pieces(vocabulary)).checkpoint()
     tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = {bytes(row["word"]): (row["base"], row["score"]) for row in frequent_words(words, head_words).collect()}
     shared = spark.sparkContext.broadcast(head)

@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake.llm.texts import identified, let
 from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 
 #: (host and path beginning, verdict).
@@ -66,8 +67,8 @@ def letter_groups(url: Column) -> Column:
     """Every character's class with those of the two characters before it."""
     bare = F.lower(F.regexp_replace(url, r"(?s)^.*?://", ""))
     classes = F.regexp_replace(F.regexp_replace(bare, "[0-9]", "0"), r"[^a-z0.\-_~/?#&=%:+]", "*")
-    marked = F.concat(F.lit("^^"), classes)
-    return F.when(bare != "", F.transform(F.sequence(F.lit(1), F.char_length(bare)), lambda i: F.substring(marked, i, F.lit(3))))
+    groups = lambda letters: F.transform(F.slice(letters, 3, F.size(letters)), lambda letter, i: F.concat(letters[i], letters[i + 1], letter))
+    return F.when(bare != "", let(F.split(F.concat(F.lit("^^"), classes), ""), groups))
 
 
 def _log_likelihood(grams: DataFrame, count: str) -> DataFrame:
@@ -112,8 +113,8 @@ def scored(urls: DataFrame, model: DataFrame) -> DataFrame:
 
     ``urls`` needs a column ``row`` that tells its rows apart.
     """
-    grams = urls.withColumn("gram", F.explode_outer(letter_groups(F.col("url"))))
-    return grams.join(F.broadcast(model), "gram", "left").groupBy(*urls.columns).agg(F.avg("ratio").alias("score"))
+    grams = urls.select("row", F.explode(letter_groups(F.col("url"))).alias("gram"))
+    return urls.join(grams.join(F.broadcast(model), "gram").groupBy("row").agg(F.avg("ratio").alias("score")), "row", "left")
 
 
 def calibrated_threshold(decided: DataFrame) -> float:
@@ -137,7 +138,7 @@ def calibrated_threshold(decided: DataFrame) -> float:
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every row of ``pages`` (page_id, url)."""
     url = F.col("url")
-    parts = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = identified(pages.select("page_id", "url"), "row").select("row", "page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select("row", "page_id", "url", "host", "path", "found.*")
     decided = ruled.where("verdict IS NOT NULL").select("row", "url", "verdict")
     model = learn_model(decided)

@@ -5,10 +5,11 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -74,7 +75,7 @@ def test_best_segmentations_and_round_trip(docs):
     firsts = [(*options[0], options[0][0] - options[1][0] if options[1:] else np.inf) for options in lists]
     sums = sorted((sum(score for score, _ in choice) for choice in product(*lists)), reverse=True)
     assert [score for score, _ in nbest_pieces.combined(firsts, 4, lists.__getitem__)] == sums[:4]
-    coded = nbest_pieces.encode(docs.withColumn("Segmentations", F.lit("own")), path, flush_ids=500).withColumnRenamed("segmentations_", "ways")
+    coded = nbest_pieces.encode(docs.withColumn("Segmentations", F.lit("own")), path, flush_bytes=500).withColumnRenamed("segmentations_", "ways")
     back = coded.select("text", nbest_pieces.decode(F.col("ways")[0]["ids"], path).alias("first"), nbest_pieces.decode(F.element_at("ways", -1)["ids"], path).alias("last"))
     assert all(row["text"] == row["first"] == row["last"] for row in back.collect())
 
@@ -179,23 +180,33 @@ def test_every_line_of_a_long_repeat_goes(spark):
         assert sure <= found.get(i, set()) <= possible
 
 
-def test_merkle_edits(docs):
-    found = {row["doc_id"]: row for row in merkle.compare_with_edits(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).coalesce(1).sort("doc_id").select("doc_id", "text")).collect()}
-    for i, text in enumerate(TEXTS):
-        text, following = text or "", TEXTS[(i + 1) % len(TEXTS)] or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and found[i]["n_chars"] == len(text)
-        assert (found[i]["fingerprint"] == found[i]["edited_fingerprint"]) == (text == edited)
-    assert found[1]["fingerprint"] == found[2]["fingerprint"] and found[1]["near_next"] == 1.0
-
-
-def test_half_edited_texts_stay_alike(spark):
-    texts = [prose(i, words, words).rstrip(".") for i, words in enumerate([12, 30, 200, 3000])]
-    texts += ["over and over " * 300, "河岸边的老房子和树下的石头都在早晨的阳光里"]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    for row in merkle.compare_with_edits(table).collect():
-        assert row["near_edited"] > max(0.1, row["near_next"])
+def test_fingerprints_tell_equal_and_alike_texts(spark):
+    text, edited, other = prose(1, 400), prose(1, 400).replace("1x9 ", "1x9 and more "), prose(2, 400)
+    rows = [(text, text, other), (text, edited, text), (None, "", None), ("", " ", "x"), ("a b c", "a b c d", "z")]
+    table = spark.createDataFrame(rows, "text string, edited string, other string")
+    found = [row["f"] for row in table.select(merkle.compare(F.col("text"), F.col("edited"), merkle.leaf_sample(F.coalesce("other", F.lit("")))).alias("f")).collect()]
+    leaves = lambda code: {code[i : i + 8] for i in range(64, len(code), 8)}
+    for (text, edited, _), row in zip(rows, found):
+        a, b = leaves(row["fingerprint"]), leaves(row["edited_fingerprint"])
+        both = set(sorted(a | b)[:64])
+        assert (row["fingerprint"] == row["edited_fingerprint"]) == ((text or "") == edited)
+        assert row["near_edited"] == len(both & a & b) / len(both)
+    assert found[0]["near_edited"] == 1 and found[0]["near_other"] < 0.2
+    assert found[1]["near_edited"] > 0.7 and found[1]["near_other"] == 1 and found[1]["n_changed_paragraphs"] == 1
+
+
+def test_rows_keep_their_identity_when_files_are_split_anew(spark, tmp_path):
+    texts = [prose(i % 700, 60) for i in range(1500)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.option("parquet.block.size", 20_000).parquet(path)
+    found, setting = [], "spark.sql.files.minPartitionNum"
+    for before, after in ((1, 1), (2, 16)):
+        spark.conf.set(setting, before)
+        results = [operator(spark.read.parquet(path)) for operator in (simhash.keep_one_of_each, line_dedup.remove_repeated_runs)]
+        spark.conf.set(setting, after)
+        found.append([sorted(map(tuple, result.collect())) for result in results])
+    spark.conf.unset(setting)
+    assert found[0] == found[1] and len(found[0][0]) <= 700 and len(found[0][1]) == 1500
 
 
 def test_url_rules(spark):
@@ -207,6 +218,22 @@ def test_url_rules(spark):
     assert {row["verdict"] for row in found.values()} <= {"allow", "block"} and found[5]["host"] == ""
 
 
+def test_url_scores_are_mean_ratios_of_letter_groups(spark):
+    pages = spark.createDataFrame([(i, f"http://{'good' if i % 2 else 'bad'}{i}.{'com' if i % 2 else 'net/es'}/") for i in range(40)] + [(99, "http://x.org/Ab?1" + "y" * 100_000)], "page_id long, url string")
+    decided = pages.where("page_id < 40").selectExpr("url", "if(page_id % 2 = 1, 'allow', 'block') AS verdict")
+    ratios = dict(map(tuple, url_filter.learn_model(decided).collect()))
+    found = {row["page_id"]: row for row in url_filter.filter_urls(pages).collect()}
+
+    def score(url):
+        bare = re.sub("[0-9]", "0", url.split("://", 1)[1].lower())
+        marked = "^^" + "".join(c if c in url_filter.ALPHABET[1:] else "*" for c in bare)
+        return sum(ratios[marked[i : i + 3]] for i in range(len(bare))) / len(bare)
+
+    for row in pages.collect():
+        assert found[row["page_id"]]["score"] == pytest.approx(score(row["url"]))
+    assert len(ratios) == len(url_filter.ALPHABET) ** 3
+
+
 def test_line_field_tells_good_from_bad(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "*** ")) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
@@ -221,6 +248,18 @@ def test_subword_lattice_sums_all_segmentations(docs):
     ways = lambda text: 1.0 if not text else sum(np.exp(pieces[text[:i]]) * ways(text[i:]) for i in range(1, len(text) + 1) if text[:i] in pieces)
     assert subword_model.SubwordModel(pieces).log_probability(b"abba") == pytest.approx(np.log(ways(b" abba")))
     path = os.path.join(TOKENIZERS, subword_model.VOCABULARY)
-    found = subword_model.score_texts(docs.select("doc_id", "text", F.lit(True).alias("learn")), path, head_words=5).toPandas()
-    tokens = sum(len((row["text"] or "").encode().split()) + 1 for row in docs.collect())
-    assert len(found) == docs.count() and set(found.train_tokens) == {tokens} and (found.n_known == found.n_tokens).all() and (found.score < 0).all()
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id") % 3 != 1, F.lit(True)).alias("learn"))
+    found = subword_model.score_texts(rows, path, head_words=5).toPandas()
+    words = lambda text: [*(text or "").encode().lower().split(), subword_model.END]
+    counts = Counter(word for row in rows.collect() if row["learn"] for word in words(row["text"]))
+    total, model = counts.total(), subword_model.SubwordModel(subword_model.ranked_pieces(path))
+    expected = []
+    for row in rows.collect():
+        own = words(row["text"])
+        base = sum(np.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in own)
+        score = sum(model.log_probability(word) for word in own) / np.log(10)
+        expected.append((-1 if row["doc_id"] is None else row["doc_id"], len(own), sum(counts[word] > 0 for word in own), total, base, score))
+    found = sorted(found.fillna({"doc_id": -1}).itertuples(index=False, name=None))
+    assert len(found) == len(expected)
+    for row, other in zip(found, sorted(expected)):
+        assert row == pytest.approx(other)
