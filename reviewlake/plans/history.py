@@ -81,6 +81,17 @@ def list_query_history(history: DataFrame) -> DataFrame:
     return history.select("query")
 
 
+def keep_query_result(
+    spark: SparkSession, statement: str, table: str, database: str | None = None, args: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run a query and add its rows to ``table``, which is created if it is missing; returns the table.
+
+    Columns go by name, and nothing is deduplicated: each run adds its rows.
+    """
+    C.append_rows(spark, table, adhoc_sql(spark, statement, database, args))
+    return spark.table(table)
+
+
 LIST_QUERY_HISTORY_SQL = "SELECT query FROM query_history"
 
 
@@ -163,3 +174,16 @@ FROM query_history WHERE query IS NOT NULL GROUP BY 1
 
 def run_query_history_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_history_shapes(C.read_table(spark, data_dir, "query_history"))
+
+
+KEPT_STATEMENT = "SELECT location, btype, neighborhood, meat, salsa_quality FROM reviews WHERE meat > 4 AND salsa_quality > 4"
+
+KEEP_QUERY_RESULT_SQL = f"{KEPT_STATEMENT} UNION ALL {KEPT_STATEMENT}"
+
+
+def run_keep_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best meat and salsa, kept by two runs of the same query."""
+    database = attach_tables(spark, data_dir, ("reviews",))
+    for _ in range(2):
+        kept = keep_query_result(spark, KEPT_STATEMENT, f"{database}.best_meat_salsa", database)
+    return kept

@@ -5,22 +5,26 @@
 * ``upsert_review_lines`` merges newly delivered review lines by review id.
 * ``fix_rating_averages`` (the ``rewrite_table`` job) recomputes combined
   averages that disagree with their scores.
+* ``repair_ratings`` puts back the columns of ratings that were cut at a comma
+  inside a quoted shop name.
 * ``update_rows`` / ``delete_rows`` change or remove the rows of any table
   that meet a condition.
 
 All of them replace their table through
 :func:`reviewlake.sources.catalog.replace_table`, so readers see the old
 table or the new one and a failed job leaves the old one in place.
+``purge_replaced_versions`` frees the storage that the old ones still hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.scalars import expected_average, packed_review_columns
+from reviewlake.functions.scalars import combined_rating, expected_average, packed_review_columns
 from reviewlake.schemas import REVIEW_NAMES
 from reviewlake.sources import catalog as C
 from reviewlake.sources import lines as L
@@ -63,17 +67,31 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def winning_lines(lines: DataFrame) -> DataFrame:
-    """Per review id, the parsed line that wins: latest arrival, then line, then file.
+LINE_KEY = ["file_name", "line_no", "arrived_at"]
+
+
+def latest_rows(parsed: DataFrame, id_column: str) -> DataFrame:
+    """Per non-NULL id, the parsed line that wins: latest arrival, then line, then file.
 
+    ``parsed`` holds the columns of ``LINE_KEY`` besides the row's own.
     ``max_by`` merges partially, so an id delivered many times costs one
     candidate per task rather than a sort of all its lines in one task.
     """
-    parsed = L.reviews_from_csv(first_deliveries(lines), keep=["file_name", "line_no", "arrived_at"])
-    parsed = parsed.where(F.col("id").isNotNull())
     rank = F.struct("arrived_at", "line_no", "file_name")
-    row = F.struct(*[F.col(c) for c in REVIEW_NAMES])
-    return parsed.groupBy(F.col("id").alias("_id")).agg(F.max_by(row, rank).alias("r")).select("r.*")
+    row = F.struct(*[F.col(c) for c in parsed.columns if c not in LINE_KEY])
+    known = parsed.where(F.col(id_column).isNotNull())
+    return known.groupBy(F.col(id_column).alias("_id")).agg(F.max_by(row, rank).alias("r")).select("r.*")
+
+
+def winning_lines(lines: DataFrame) -> DataFrame:
+    """The winning line of every review id, parsed."""
+    return latest_rows(L.reviews_from_csv(first_deliveries(lines), keep=LINE_KEY), "id")
+
+
+def merged_by_id(rows: DataFrame, winners: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` with every id found in ``winners`` replaced by its row there."""
+    replaced = winners.select(F.col(id_column).alias("_id"))
+    return rows.join(replaced, F.col(id_column) == F.col("_id"), "left_anti").unionByName(winners.select(*rows.columns))
 
 
 def merged_reviews(reviews: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,9 +100,7 @@ def merged_reviews(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     The winning lines are parsed and stored once, as they are read twice.
     """
     C.ensure_checkpoint_dir(lines.sparkSession)
-    winners = winning_lines(lines).checkpoint()
-    kept = reviews.join(winners.select(F.col("id").alias("_id")), F.col("id") == F.col("_id"), "left_anti")
-    return kept.unionByName(winners.select(*REVIEW_NAMES))
+    return merged_by_id(reviews.select(*REVIEW_NAMES), winning_lines(lines).checkpoint(), "id")
 
 
 DEDUPE_REVIEWS_SQL = _dedupe_sql()
@@ -102,6 +118,71 @@ def fixed_averages(ratings: DataFrame, tolerance: float = 0.001) -> DataFrame:
     return ratings.withColumn("average", F.when(off, expected.cast("float")).otherwise(F.col("average")))
 
 
+def repaired_ratings(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Ratings with shifted columns put back and averages recomputed, and whether each was ``repaired``.
+
+    A row is shifted if its name begins but does not end with a quote and its
+    Yelp score is missing: the name was cut at a comma. Its name is that of the
+    review with its id, if all reviews with that id agree on one.
+    """
+    header = F.col("id_number").isNull() & F.coalesce(F.col("location") == F.lit(HEADER_LOCATION), F.lit(False))
+    name = F.col("location")
+    cut = F.coalesce(name.startswith('"') & ~name.endswith('"') & F.col("yelp").isNull(), F.lit(False))
+    rows = ratings.where(~header)
+    shifted = rows.where(cut)
+    wanted = shifted.select(F.col("id_number").alias("id")).distinct()
+    names = reviews.select("id", "location").join(wanted, "id", "left_semi").groupBy("id").agg(F.min("location").alias("first"), F.max("location").alias("last"))
+    names = names.where("first = last").select(F.col("id").alias("id_number"), "first")
+    back = shifted.join(names, "id_number", "left").select(
+        "id_number",
+        F.coalesce("first", F.substr("location", F.lit(2))).alias("location"),
+        F.col("google").alias("yelp"),
+        F.col("average").alias("google"),
+        F.lit(True).alias("repaired"),
+    )
+    others = rows.where(~cut).select("id_number", "location", "yelp", "google", F.lit(False).alias("repaired"))
+    return others.unionAll(back).select("id_number", "location", "yelp", "google", combined_rating().alias("average"), "repaired")
+
+
+REPAIR_RATINGS_SQL = """
+WITH kept AS (
+  SELECT *, COALESCE(starts_with(location, '"') AND NOT ends_with(location, '"') AND yelp IS NULL, FALSE) AS repaired
+  FROM ratings WHERE NOT (id_number IS NULL AND location IS NOT DISTINCT FROM 'Location')),
+names AS (SELECT id, MIN(location) AS name FROM reviews GROUP BY id HAVING COUNT(DISTINCT location) = 1),
+moved AS (
+  SELECT id_number, CASE WHEN repaired THEN COALESCE(name, substr(location, 2)) ELSE location END AS location,
+         CASE WHEN repaired THEN google ELSE yelp END AS yelp,
+         CASE WHEN repaired THEN average ELSE google END AS google, repaired
+  FROM kept LEFT JOIN names ON repaired AND id_number = id)
+SELECT id_number, location, yelp, google,
+       CAST(COALESCE((CAST(yelp AS DOUBLE) + google) / 2, 0) AS FLOAT) AS average, repaired
+FROM moved
+"""
+
+
+def repair_ratings(spark: SparkSession, table: str, reviews: DataFrame) -> DataFrame:
+    """Replace ``table`` with its repaired rows; returns them with their ``repaired`` mark."""
+    C.ensure_checkpoint_dir(spark)
+    rows = repaired_ratings(spark.table(table), reviews).checkpoint()
+    C.replace_table(spark, table, lambda _: rows.drop("repaired"))
+    return rows
+
+
+def purge_replaced_versions(spark: SparkSession, tables: Sequence[str], min_age_seconds: float = 0) -> DataFrame:
+    """Free the storage of versions of ``tables`` that were replaced at least so long ago.
+
+    Only versions written and replaced by this process are removed, so it is the
+    last step of the job that rewrites the tables, or a regular one of a service.
+    Returns each table's name, rows and remaining versions, the current included.
+    """
+    left = {table: C.purge_versions(spark, table, min_age_seconds) for table in tables}
+    counts = [
+        spark.table(table).agg(F.lit(table.rpartition(".")[2]).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.lit(n).cast("long").alias("copies_left"))
+        for table, n in left.items()
+    ]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def update_rows(spark: SparkSession, table: str, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Set columns to new values in every row where ``condition`` is true.
 
@@ -165,3 +246,8 @@ def run_upsert_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rewrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _working_copy(spark, data_dir, "ratings")
     return rewrite_table(spark, table, fixed_averages)
+
+
+def run_repair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = _working_copy(spark, data_dir, "ratings")
+    return repair_ratings(spark, table, C.read_table(spark, data_dir, "reviews"))

@@ -7,7 +7,8 @@ folder and then points the catalog at it with one ``ALTER TABLE ... SET
 LOCATION``. Readers therefore see the old rows or the new rows, never a mix,
 and a job that fails before the switch leaves the table exactly as it was.
 Old version folders are left in place, so nothing a reader may still be
-scanning is deleted under it.
+scanning is deleted under it. ``purge_versions`` removes them later: only those
+that this process wrote and replaced, and never the current one.
 
 Work folders live under the cluster's shared ``spark.checkpoint.dir``. The
 setting is read from the session; only a local-mode session that lacks it
@@ -17,6 +18,7 @@ gets a private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 
@@ -25,6 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Names of the version folders written by this process, and when each was replaced.
+_written: set[str] = set()
+_replaced: dict[str, float] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -99,7 +106,9 @@ def _next_version(spark: SparkSession, table: str) -> str:
     source the table was attached to.
     """
     database, name = table.split(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
-    return f"{_database_location(spark, database)}/{name}.v{uuid.uuid4().hex[:12]}"
+    version = f"{name}.v{uuid.uuid4().hex[:12]}"
+    _written.add(version)
+    return f"{_database_location(spark, database)}/{version}"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -143,6 +152,23 @@ def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     conform(rows, schema).write.insertInto(table)
 
 
+def stage_version(spark: SparkSession, table: str, rows: DataFrame) -> str:
+    """Write ``rows`` as a new version of ``table`` and return its folder; readers do not see it yet."""
+    location = _next_version(spark, table)
+    conform(rows, spark.table(table).schema).write.mode("errorifexists").parquet(location)
+    return location
+
+
+def switch_version(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Let ``table`` read a staged version from now on, and return it."""
+    before = _version_name(table_location(spark, table))
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    if before in _written:
+        _replaced[before] = time.time()
+    return spark.table(table)
+
+
 def replace_table(
     spark: SparkSession, table: str, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -152,12 +178,35 @@ def replace_table(
     write switches the catalog to it. A failure in ``compute`` or in the
     write leaves the table untouched.
     """
-    current = spark.table(table)
-    location = _next_version(spark, table)
-    conform(compute(current), current.schema).write.mode("errorifexists").parquet(location)
-    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return switch_version(spark, table, stage_version(spark, table, compute(spark.table(table))))
+
+
+def _version_name(location: str) -> str:
+    return location.rstrip("/").rpartition("/")[2]
+
+
+def purge_versions(spark: SparkSession, table: str, min_age_seconds: float = 0) -> int:
+    """Remove versions of ``table`` that were replaced at least so long ago; returns how many are left in storage.
+
+    Only versions that this process wrote and replaced are removed. The current
+    one is never among them, and is counted.
+    """
+    current = table_location(spark, table)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    database, name = table.split(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    folder = path(_database_location(spark, database))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    left = {_version_name(current)}
+    for found in files.globStatus(path(folder, f"{name}.v*")) or []:
+        version = found.getPath().getName()
+        replaced = _replaced.get(version)
+        if replaced is not None and version != _version_name(current) and replaced <= time.time() - min_age_seconds:
+            files.delete(found.getPath(), True)
+            del _replaced[version]
+            _written.discard(version)
+        else:
+            left.add(version)
+    return len(left)
 
 
 def attach(spark: SparkSession, database: str, name: str, path: str) -> str:
@@ -188,9 +237,12 @@ __all__ = [
     "ensure_checkpoint_dir",
     "new_work_path",
     "open_database",
+    "purge_versions",
     "read_table",
     "replace_table",
     "shared_dir",
+    "stage_version",
+    "switch_version",
     "table_exists",
     "table_location",
 ]

@@ -135,7 +135,7 @@ def run_batch_writer(
     return writer.start()
 
 
-def _seed(spark: SparkSession, base: str, schema) -> None:
+def seed(spark: SparkSession, base: str, schema) -> None:
     """An empty batch ``-1`` under ``base``, so reads never meet a missing folder."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{base}/{BATCH}=-1")
 
@@ -179,8 +179,8 @@ def start_file_loader(
     one to the job's output folder.
     """
     layout = StreamLayout(root)
-    _seed(spark, layout.register, REGISTER_SCHEMA)
-    _seed(spark, layout.output, schema)
+    seed(spark, layout.register, REGISTER_SCHEMA)
+    seed(spark, layout.output, schema)
     if table:
         create_if_absent(spark, table, None, schema)
 
@@ -223,8 +223,8 @@ def start_running_totals(
     batch id, so the current totals are the sum over stored batches.
     """
     layout = StreamLayout(root)
-    _seed(spark, layout.register, REGISTER_SCHEMA)
-    _seed(spark, layout.output, partial_schema)
+    seed(spark, layout.register, REGISTER_SCHEMA)
+    seed(spark, layout.output, partial_schema)
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from reviewlake.plans import accounts, history, loading, maintenance, reports, summaries
+from reviewlake.plans import accounts, history, loading, maintenance, reports, shops, summaries
 from reviewlake.schemas import REVIEW_COLUMNS, struct
 
 WITH_SQL = [
@@ -59,6 +59,9 @@ WITH_SQL = [
     (maintenance, "rewrite_table", False),
     (history, "adhoc_sql", False),
     (history, "log_and_run_query", False),
+    (history, "keep_query_result", False),
+    (maintenance, "repair_ratings", False),
+    (shops, "shop_directory", False),
 ]
 
 

@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 
 from datadirs import data_root
-from reviewlake.plans import history, maintenance, summaries
+from reviewlake.functions.scalars import packed_review_columns
+from reviewlake.plans import history, maintenance, reports, summaries
 from reviewlake.sources import catalog as C
+from test_loading import expected_csv, norm
 
 
 def _packed_set(df):
@@ -21,8 +23,6 @@ def test_dedupe_laws(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     out = _packed_set(maintenance.run_dedupe_reviews(spark, data_dir))
     assert len(out) == len(set(out))
-    from reviewlake.functions.scalars import packed_review_columns
-
     source = C.read_table(spark, data_dir, "reviews")
     header = (source.id.isNull()) & (source.location == "Location")
     kept = set(_packed_set(source.where(~header | header.isNull()).select(*packed_review_columns())))
@@ -34,13 +34,13 @@ def test_upsert_laws(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     table = maintenance._working_copy(spark, data_dir, "reviews")
     lines = C.read_table(spark, data_dir, "review_lines")
+    raw = pd.read_parquet(os.path.join(data_dir, "review_lines.parquet"))
+    firsts = raw[raw.arrived_at == raw.groupby("file_name").arrived_at.transform("min")]
+    parsed = expected_csv(firsts.sort_values(["arrived_at", "line_no", "file_name"]).line)
+    winners = {row[0]: row for row in parsed if row[0] is not None}
+    kept = [tuple(r) for r in C.read_table(spark, data_dir, "reviews").select(*packed_review_columns()).collect() if r.id not in winners]
     merged = maintenance.upsert_review_lines(spark, table, lines)
-    winners = maintenance.winning_lines(lines)
-    ids = [r.id for r in winners.select("id").collect()]
-    counts = merged.groupBy("id").count().where("id is not null")
-    in_lines = counts.join(winners.select("id"), "id")
-    assert in_lines.where("count != 1").count() == 0
-    assert in_lines.count() == len(set(ids))
+    assert norm(merged.select(*packed_review_columns()).collect()) == norm([*kept, *winners.values()])
     before = sorted(_packed_set(spark.table(table)))
     again = maintenance.upsert_review_lines(spark, table, lines)
     assert sorted(_packed_set(again)) == before
@@ -107,3 +107,33 @@ def test_update_and_delete_by_condition(spark):
         {("a", "only-a"): 1, ("b", "new"): 1, ("c", "x"): 1, (None, "new"): 1})
     kept = maintenance.delete_rows(spark, table, F.col("username").isin("b", "zz"))
     assert Counter(tuple(r) for r in kept.collect()) == Counter({("a", "only-a"): 1, ("c", "x"): 1, (None, "new"): 1})
+
+
+def test_purge_frees_replaced_versions_only(spark):
+    table = f"{C.open_database(spark)}.rows"
+    C.create_table(spark, table, spark.range(7), spark.range(7).schema)
+    assert maintenance.purge_replaced_versions(spark, [table]).collect() == [("rows", 7, 1)]
+    for _ in range(3):
+        C.replace_table(spark, table, lambda rows: rows)
+    assert maintenance.purge_replaced_versions(spark, [table], min_age_seconds=3600).collect() == [("rows", 7, 4)]
+    for _ in range(2):
+        assert maintenance.purge_replaced_versions(spark, [table]).collect() == [("rows", 7, 1)]
+
+
+def test_purge_keeps_data_that_a_table_was_attached_to(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    table = C.attach(spark, C.open_database(spark), "rows", str(tmp_path / "given"))
+    C.replace_table(spark, table, lambda rows: rows.where("id > 0"))
+    assert maintenance.purge_replaced_versions(spark, [table]).collect() == [("rows", 4, 1)]
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 5
+
+
+def test_kept_results_create_a_table_and_add_to_it(spark):
+    table = f"{C.open_database(spark)}.kept"
+    assert history.keep_query_result(spark, "SELECT 1 AS a, 'x' AS b", table).collect() == [(1, "x")]
+    assert sorted(history.keep_query_result(spark, "SELECT 'y' AS b, :n AS a", table, args={"n": 2}).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_preview_has_the_first_rows_by_id(spark, sf001):
+    ids = pd.read_parquet(os.path.join(sf001, "reviews.parquet"), columns=["id"]).id.sort_values(na_position="first")
+    assert [r.id for r in reports.run_preview_reviews(spark, sf001).collect()] == [None if pd.isna(i) else int(i) for i in ids[:20]]
