@@ -122,7 +122,7 @@ def fit_two_way_ridge(
         p_ap = s_pap + p_m * ap_m
         if p_ap <= 0:
             with_ap.unpersist()
-            break
+            raise RuntimeError("the fit cannot go on: its system of equations is not positive definite")
         alpha = rz / p_ap
         x_m += alpha * p_m
         r_m -= alpha * ap_m

@@ -209,9 +209,14 @@ def apply_changes(
         F.when(F.col("next_update").isNull(), F.col("token_pw")).otherwise(F.col("fin")).alias("password"),
         "n",
     )
-    return resolved.select(
-        "username", "password", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r")
-    ).drop("_r")
+    return repeated_rows(resolved, "n")
+
+
+def repeated_rows(rows: DataFrame, count: str, at_once: int = 4096) -> DataFrame:
+    """Each row as often as its ``count`` says, without that column; no more than ``at_once`` copies are held together."""
+    parts = rows.where(F.col(count) > 0).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / at_once))))
+    left = F.least(F.lit(at_once), F.col(count) - F.col("_part") * at_once).cast("int")
+    return parts.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), left))).drop("_copy", "_part", count)
 
 
 def _resolve_chains(chains: DataFrame) -> DataFrame:
@@ -252,8 +257,9 @@ def apply_account_changes(
 
 
 def _write_quarantine(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Add ``rows`` to ``table``; changes it already has are left out, so a rerun adds nothing."""
     if C.table_exists(spark, table):
-        C.append_rows(spark, table, rows)
+        C.append_rows(spark, table, rows.join(spark.table(table), "change_id", "left_anti"))
     else:
         C.create_table(spark, table, rows, QUARANTINE_SCHEMA)
 

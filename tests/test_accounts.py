@@ -115,3 +115,19 @@ def test_next_target_across_partitions(spark):
             if target:
                 following = pos
     assert got == expected
+
+
+def test_rows_are_repeated_by_their_count(spark):
+    rows = spark.createDataFrame([("a", 3), ("b", 0), ("c", 10), ("d", 4)], "name string, n long")
+    found = A.repeated_rows(rows, "n", at_once=4).groupBy("name").count().collect()
+    assert sorted(map(tuple, found)) == [("a", 3), ("c", 10), ("d", 4)]
+
+
+def test_applying_the_same_changes_again_quarantines_nothing_new(spark, odd):
+    database = C.open_database(spark)
+    table = C.attach(spark, database, "accounts", f"{odd}/accounts.parquet")
+    changes, counts = C.read_table(spark, odd, "account_changes"), []
+    for _ in range(2):
+        A.apply_account_changes(spark, table, changes, f"{database}.bad")
+        counts.append(spark.table(f"{database}.bad").count())
+    assert counts[0] == counts[1] > 0

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from datadirs import data_root
+from reviewlake.operators.ridge import fit_two_way_ridge
 from reviewlake.plans import models
 
 
@@ -47,6 +48,12 @@ def test_ridge_matches_direct_solve(spark, sf0001):
     assert (harsh.reviewer_effect - exact_b.reindex(harsh.index)).abs().max() < 1e-3
 
 
+def test_an_unsolvable_fit_fails(spark):
+    cells = spark.createDataFrame([("a", "b", 1.0, 2.0), ("a", "c", 1.0, 5.0)], "row_key string, col_key string, n double, sy double")
+    with pytest.raises(RuntimeError):
+        fit_two_way_ridge(cells, penalty=-3.0)
+
+
 def _auc(labels, scores):
     ranks = pd.Series(scores).rank().values
     pos = labels.sum()
