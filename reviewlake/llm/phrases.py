@@ -33,6 +33,8 @@ from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 #: A-Z to lower case, tab to space, and every character that ends a piece of text to a line break.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 LONGEST = 4
+#: Bits of a phrase's hash that shards count by; the shard and the phrase's length come above them.
+HASH_BITS = 36
 
 
 class Words:
@@ -106,7 +108,9 @@ def by_language(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
         yield lang, Words(texts, lang)
 
 
-def mine_shards(docs: DataFrame, lengths: Sequence[int], filters: dict[int, np.ndarray], shards: int, min_count: int, filter_bits: int, chunk_bytes: int) -> dict[int, np.ndarray]:
+def mine_shards(
+    docs: DataFrame, lengths: Sequence[int], filters: dict[int, np.ndarray], shards: int, min_count: int, filter_bits: int, chunk_bytes: int, flush_rows: int = 3_000_000
+) -> dict[int, np.ndarray]:
     """``filters`` and those of the phrases of ``lengths`` words that are frequent in some shard.
 
     A shard is what every ``shards``-th task reads, so each task counts for one.
@@ -115,18 +119,33 @@ def mine_shards(docs: DataFrame, lengths: Sequence[int], filters: dict[int, np.n
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
+        keys, counts = [], []
         for _, words in by_language(batches, chunk_bytes):
             for length in lengths:
-                found, counts = np.unique(words.phrase_hashes(length)[words.frequent(length, shared.value)], return_counts=True)
-                same = lambda value: pa.array(np.full(len(found), value, "i4"))
-                yield pa.record_batch([same(shard), same(length), pa.array(found.view("i8")), pa.array(counts, pa.int64())], names=["shard", "length", "hash", "n"])
-
-    found = docs.mapInArrow(counted, "shard int, length int, hash long, n long")
-    frequent = found.groupBy("shard", "length", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-min_count // shards))
-    place = F.shiftrightunsigned("hash", 64 - filter_bits.bit_length() + 1)
+                hashes = words.phrase_hashes(length)[words.frequent(length, shared.value)] >> np.uint64(64 - HASH_BITS)
+                found, n = np.unique(hashes, return_counts=True)
+                keys.append(found.view("i8") + ((length * shards + shard) << HASH_BITS))
+                counts.append(n)
+            if sum(map(len, keys)) >= flush_rows:
+                yield summed(keys, counts)
+                keys, counts = [], []
+        if keys:
+            yield summed(keys, counts)
+
+    def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        every, n = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(every, kind="stable")
+        every, n = every[order], n[order]
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+        return pa.record_batch([pa.array(every[first]), pa.array(np.add.reduceat(n, first) if len(n) else n, pa.int64())], names=["key", "n"])
+
+    found = docs.mapInArrow(counted, "key long, n long")
+    frequent = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-min_count // shards))
+    length = F.floor(F.shiftright("key", HASH_BITS) / shards).alias("length")
+    place = F.shiftright(F.col("key").bitwiseAND((1 << HASH_BITS) - 1), HASH_BITS - filter_bits.bit_length() + 1)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     # At most one row for each 64 bits of the filter, whatever the corpus.
-    words = frequent.select("length", place.alias("place")).groupBy("length", F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = frequent.select(length, place.alias("place")).groupBy("length", F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     found_lengths = words.column("length").to_numpy()
     new = {length: np.zeros(filter_bits // 64, "u8") for length in lengths}
     for length in lengths:
@@ -135,7 +154,7 @@ def mine_shards(docs: DataFrame, lengths: Sequence[int], filters: dict[int, np.n
     return filters | new
 
 
-def count_phrases(docs: DataFrame, min_count: int = 30, shards: int = 5, filter_bits: int = 1 << 26, chunk_bytes: int = 16_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, min_count: int = 30, shards: int = 5, filter_bits: int = 1 << 26, chunk_bytes: int = 4_000_000, flush_rows: int = 500_000) -> DataFrame:
     """(lang, words, phrase, n): exact counts of the phrases of up to four words that ``docs`` (text, lang) have ``min_count`` times or more.
 
     The row with 0 words counts all words of its language, however few.
@@ -147,10 +166,22 @@ def count_phrases(docs: DataFrame, min_count: int = 30, shards: int = 5, filter_
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
         for lang, words in by_language(batches, chunk_bytes):
-            yield table(lang, 0, pa.array([b""]), np.array([len(words.codes)]))
+            waiting.append(table(lang, 0, pa.array([b""]), np.array([len(words.codes)])))
             for length in range(1, LONGEST + 1):
-                yield table(lang, length, *words.counted(length, words.frequent(length, shared.value)))
+                waiting.append(table(lang, length, *words.counted(length, words.frequent(length, shared.value))))
+            rows += sum(map(len, waiting[-LONGEST - 1 :]))
+            if rows >= flush_rows:
+                yield from summed(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield from summed(waiting)
+
+    def summed(tables: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        """Counts of several chunks put together before they leave the task."""
+        every = pa.Table.from_batches(tables).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return every.select(["lang", "words", "phrase", "n_sum"]).rename_columns(["lang", "words", "phrase", "n"]).to_batches()
 
     def table(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
         same = [pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), length, "i4"))]
