@@ -9,8 +9,9 @@ it need not.
 No piece reaches over the start of a word (``▁`` only begins a piece), so the
 lattice falls apart into one small lattice for each word. The forward pass also
 tells how much a word's second-best way loses. The few words of a text that
-lose least are searched, and its best segmentations combined from theirs. New
-words take the forward pass together, a place at a time.
+lose least are searched, and its best segmentations combined from theirs. Words
+are numbered when they are first met and take the forward pass together, a place
+at a time; from then on texts are arrays of numbers.
 
 Pieces are scored by log-probabilities that fall with their rank in the
 vocabulary, as in natural text. As in the library's own encoding, a text begins
@@ -29,9 +30,9 @@ import re
 import sys
 from bisect import insort
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 from math import inf
 
 import numpy as np
@@ -47,7 +48,7 @@ from reviewlake.sources.catalog import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words over this many characters are searched each time, not kept.
+#: Words of fewer characters take the forward pass together.
 LONG = 64
 RESULT = "array<struct<score: double, ids: array<int>>>"
 
@@ -112,13 +113,22 @@ class CommonPieces:
         return [(s, tuple(own[n:]), loss) for s, own, n, loss in zip(score.tolist(), ids.tolist(), spare, (score - second[lengths, rows]).tolist())]
 
 
+class Numbers(dict):
+    """Numbers its keys from 0 in the order they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class PieceVocabulary:
     """Pieces, ids and scores of a SentencePiece model file with byte pieces.
 
-    The best segmentations of the ``max_words`` latest words or more are kept.
+    Words that were met stay known until there are ``max_words``, or until
+    their best segmentations have 8 times as many ids; then all are forgotten.
     """
 
-    def __init__(self, path: str, n: int = 4, max_words: int = 200_000):
+    def __init__(self, path: str, n: int = 4, max_words: int = 500_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.n, self.max_words = n, max_words
@@ -136,9 +146,17 @@ class PieceVocabulary:
         self.unknown = min(score for _, score in self.pieces.values()) - 10.0
         # Beginnings of pieces map to () unless they are pieces themselves.
         self.begun = dict.fromkeys((name[:end] for name in self.pieces for end in range(1, len(name))), ()) | self.pieces
-        self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
-        self.before: dict[str, tuple[float, tuple[int, ...], float]] = {}
         self.common = CommonPieces({SPACE: self.alone(SPACE)} | self.pieces)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without any known words."""
+        self.numbers = Numbers()
+        # By number: best score, the loss of the second-best segmentation, and where the best one's ids begin in ``ids`` and how many they are.
+        self.scores, self.losses = np.zeros((2, 0))
+        self.begins, self.sizes = np.zeros((2, 0), "i8")
+        self.ids = np.zeros(0, "i4")
+        self.searched: dict[int, list[tuple[float, np.ndarray]]] = {}
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple[float, int, tuple[int, ...]]]]]:
         """Forward Viterbi pass over ``word``.
@@ -201,30 +219,32 @@ class PieceVocabulary:
             found.append((reach[-1] - loss, tuple(ids)))
         return found
 
-    def meet(self, parts: Iterable[str]) -> None:
-        """Find the best segmentations of those of ``parts`` that are new, for ``first``."""
-        if len(self.known) >= self.max_words:
-            self.before = self.known.copy()
-            self.known.clear()
-        new = [part for part in parts if part not in self.known]
-        self.known.update((part, self.before[part]) for part in new if part in self.before)
-        new = [part for part in new if part not in self.before and self.common.spells(part)]
-        self.known.update(zip(new, self.common.forward([part.replace(" ", SPACE) for part in new])))
+    def numbered(self, parts: list[str]) -> np.ndarray:
+        """The numbers of ``parts``, matches of ``WORD``; new ones become known."""
+        if len(self.numbers) >= self.max_words or len(self.ids) >= 8 * self.max_words:
+            self.forget()
+        codes = np.fromiter(map(self.numbers.__getitem__, parts), "i8", len(parts))
+        new = list(islice(self.numbers, len(self.scores), None))
+        if new:
+            together = list(filter(self.common.spells, new))
+            found = dict(zip(together, self.common.forward([part.replace(" ", SPACE) for part in together])))
+            scores, ids, losses = zip(*[found.get(part) or self.first(part) for part in new])
+            sizes = np.fromiter(map(len, ids), "i8", len(ids))
+            self.begins = np.append(self.begins, len(self.ids) + sizes.cumsum() - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.scores, self.losses = np.append(self.scores, scores), np.append(self.losses, losses)
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "i4", sizes.sum()))
+        return codes
 
     def first(self, part: str) -> tuple[float, tuple[int, ...], float]:
         """Best score and ids of a match of ``WORD``, and the loss of its second-best segmentation.
 
         White space has one segmentation, its bytes.
         """
-        found = self.known.get(part)
-        if found is None:
-            found = self.forward(part.replace(" ", SPACE)) if part.strip(PLAIN) else (0.0, self.spelled(part), inf)
-            if len(part) <= LONG:
-                self.known[part] = found
-        return found
+        return self.forward(part.replace(" ", SPACE)) if part.strip(PLAIN) else (0.0, self.spelled(part), inf)
 
     def forward(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        """As ``first``, by a forward Viterbi pass that keeps the two best scores up to every place."""
+        """As ``first`` for a word, by a forward Viterbi pass that keeps the two best scores up to every place."""
         get, size = self.begun.get, len(word)
         reach, second, back = [0.0] + [-inf] * size, [-inf] * (size + 1), [None] * (size + 1)
         for start, char in enumerate(word):
@@ -258,13 +278,34 @@ class PieceVocabulary:
     def spelled(self, text: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in text.encode("utf-8"))
 
-    def encode(self, text: str) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` best segmentations of a whole text as (score, ids), best first."""
-        return self.encode_parts(WORD.findall(" " + text) if text else [])
-
-    def encode_parts(self, parts: list[str]) -> list[tuple[float, np.ndarray]]:
-        known = self.known.get
-        return combined([known(part) or self.first(part) for part in parts], self.n, lambda i: self.search(parts[i].replace(" ", SPACE)))
+    def encode(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]] | None]:
+        """The ``n`` best segmentations of each whole text as (score, ids), best first; None for None."""
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        parts = list(chain.from_iterable(split))
+        codes = self.numbered(parts)
+        sizes = self.sizes[codes]
+        starts = np.append(0, sizes.cumsum())
+        ids = self.ids[np.repeat(self.begins[codes] - starts[:-1], sizes) + np.arange(starts[-1])]
+        scores, losses = self.scores[codes], self.losses[codes]
+
+        def options(word: int) -> list[tuple[float, np.ndarray]]:
+            code = int(codes[word])
+            if code not in self.searched:
+                self.searched[code] = [(score, np.array(own, "i4")) for score, own in self.search(parts[word].replace(" ", SPACE))]
+            return self.searched[code]
+
+        found, begin = [], 0
+        for text, own in zip(texts, split):
+            end, ways = begin + len(own), []
+            for score, departures in combined(scores[begin:end], losses[begin:end], self.n, lambda i: options(begin + i)):
+                pieces, at = [], starts[begin]
+                for i, rank in sorted(departures):
+                    pieces += ids[at : starts[begin + i]], options(begin + i)[rank][1]
+                    at = starts[begin + i + 1]
+                ways.append((score, np.concatenate([*pieces, ids[at : starts[end]]])))
+            found.append(None if text is None else ways)
+            begin = end
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given."""
@@ -277,46 +318,35 @@ PLAIN = " \t\n\x0b\x0c\r▁"
 WORD = re.compile(r" ?[^ \t\n\x0b\x0c\r▁]+|[ \t\n\x0b\x0c\r▁]+?(?= ?[^ \t\n\x0b\x0c\r▁]|$)", re.S)
 
 
-def combined(words: list[tuple], n: int, search: Callable[[int], list[tuple]]) -> list[tuple[float, np.ndarray]]:
-    """The ``n`` best ways to take one segmentation of every word.
+def combined(scores: np.ndarray, losses: np.ndarray, n: int, search: Callable[[int], list[tuple]]) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
+    """The ``n`` best ways to take one segmentation of every word, as (score, departures).
 
-    Each word has its best score and ids and the loss of its second-best
-    segmentation; ``search(i)`` lists the best ones of word ``i``. At most
-    ``n`` - 1 words can depart from their best, and only those that lose least
-    by it, so only these are searched; their choices are taken in order of loss.
+    Each word has its best score and the loss of its second-best segmentation;
+    ``search(i)`` lists the best ones of word ``i``. A way takes the best one of
+    every word but for its departures, pairs of a word and the place of its
+    segmentation in that list. At most ``n`` - 1 words can depart from their
+    best, and only those that lose least by it, so only these are searched;
+    their choices are taken in order of loss.
     """
-    if not words:
-        return [(0.0, np.zeros(0, "int32"))]
-    scores, firsts, gaps = zip(*words)
-    base = sum(scores)
-    losses = np.array(gaps)
-    nearest = np.argpartition(losses, min(n, len(words)) - 1)[: n - 1]
-    departing = [i for i in nearest[np.argsort(losses[nearest])].tolist() if gaps[i] < inf]
-    choices = {i: search(i) for i in departing}
+    base = float(scores.sum())
+    nearest = np.argpartition(losses, n - 2)[: n - 1] if len(losses) >= n > 1 else np.arange(len(losses) if n > 1 else 0)
+    departing = [i for i in nearest[np.argsort(losses[nearest])].tolist() if losses[i] < inf]
+    choices = [[score for score, _ in search(i)] for i in departing]
     # A state takes option ``rank`` of word ``departing[at]``; words after it keep their best. ``taken`` holds the earlier departures.
     results, queue = [(base, ())], []
-    cost = lambda at, rank: scores[departing[at]] - choices[departing[at]][rank][0]
+    cost = lambda at, rank: choices[at][0] - choices[at][rank]
     if departing:
         queue.append((cost(0, 1), 0, 1, ()))
     while queue and len(results) < n:
         loss, at, rank, taken = heappop(queue)
         results.append((base - loss, (*taken, (departing[at], rank))))
-        if rank + 1 < len(choices[departing[at]]):
+        if rank + 1 < len(choices[at]):
             heappush(queue, (loss - cost(at, rank) + cost(at, rank + 1), at, rank + 1, taken))
         if at + 1 < len(departing):
             heappush(queue, (loss + cost(at + 1, 1), at + 1, 1, (*taken, (departing[at], rank))))
             if rank == 1:
                 heappush(queue, (loss - cost(at, 1) + cost(at + 1, 1), at + 1, 1, taken))
-    best = np.fromiter(chain.from_iterable(firsts), "int32")
-    starts = {i: sum(map(len, firsts[:i])) for i in departing}
-    out = []
-    for score, departures in results:
-        parts, at = [], 0
-        for i, rank in sorted(departures):
-            parts += best[at : starts[i]], np.array(choices[i][rank][1], "int32")
-            at = starts[i] + len(firsts[i])
-        out.append((score, np.concatenate([*parts, best[at:]])))
-    return out
+    return results
 
 
 def _vocabulary(path: str, n: int) -> PieceVocabulary:
@@ -346,9 +376,7 @@ def encode(docs: DataFrame, vocabulary: str, n: int = 4, flush_bytes: int = 2_00
             while begin < len(texts):
                 # About as many rows at a time as have so many bytes, and at least one.
                 end = max(int(np.searchsorted(sizes, flush_bytes + (sizes[begin - 1] if begin else 0), "right")), begin + 1)
-                parts = [text and WORD.findall(" " + text) for text in texts[begin:end].to_pylist()]
-                own.meet(set(chain.from_iterable(filter(None, parts))))
-                yield joined(batch.slice(begin, end - begin), [None if own_parts is None else own.encode_parts(own_parts or []) for own_parts in parts])
+                yield joined(batch.slice(begin, end - begin), own.encode(texts[begin:end].to_pylist()))
                 begin = end
 
     def joined(rows: pa.RecordBatch, found: list) -> pa.RecordBatch:

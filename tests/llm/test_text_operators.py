@@ -72,9 +72,18 @@ def test_best_segmentations_and_round_trip(docs):
         best, ids, loss = own.forward(word)
         assert (best, ids) == own.search(word)[0] and best - loss == (own.search(word) + [(-np.inf,)])[1][0]
     lists = [[(-float(loss), (i,)) for loss in sorted(losses)] for i, losses in enumerate([[0, 1, 5], [0, 1], [2], [0, 3]])]
-    firsts = [(*options[0], options[0][0] - options[1][0] if options[1:] else np.inf) for options in lists]
+    firsts = np.array([options[0][0] for options in lists])
+    losses = np.array([options[0][0] - options[1][0] if options[1:] else np.inf for options in lists])
     sums = sorted((sum(score for score, _ in choice) for choice in product(*lists)), reverse=True)
-    assert [score for score, _ in nbest_pieces.combined(firsts, 4, lists.__getitem__)] == sums[:4]
+    ways = nbest_pieces.combined(firsts, losses, 4, lists.__getitem__)
+    assert [score for score, _ in ways] == sums[:4]
+    assert [sum(options[dict(departures).get(i, 0)][0] for i, options in enumerate(lists)) for _, departures in ways] == sums[:4]
+    texts = ["the old river", None, "", "the river the river", "日本 é"]
+    assert own.encode(texts)[1] is None and [len(ids) for _, ids in own.encode(texts)[2]] == [0]
+    few = nbest_pieces.PieceVocabulary(path, 4, max_words=1)
+    for text, found in zip(texts, own.encode(texts)):
+        again = few.encode([text])[0]
+        assert text is None or [(score, ids.tolist()) for score, ids in again] == [(score, ids.tolist()) for score, ids in found]
     coded = nbest_pieces.encode(docs.withColumn("Segmentations", F.lit("own")), path, flush_bytes=500).withColumnRenamed("segmentations_", "ways")
     back = coded.select("text", nbest_pieces.decode(F.col("ways")[0]["ids"], path).alias("first"), nbest_pieces.decode(F.element_at("ways", -1)["ids"], path).alias("last"))
     assert all(row["text"] == row["first"] == row["last"] for row in back.collect())
