@@ -35,6 +35,8 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 LONGEST = 4
 #: Bits of a phrase's hash that shards count by; the shard and the phrase's length come above them.
 HASH_BITS = 36
+#: Keys that differ in these lowest bits alone leave a task in one row; at most 24, three bytes.
+RANGE_BITS = 22
 
 
 class Words:
@@ -108,12 +110,41 @@ def by_language(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
         yield lang, Words(texts, lang)
 
 
+def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, with the sum of the ``counts`` of each."""
+    every, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(every, kind="stable")
+    every, n = every[order], n[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[first], np.add.reduceat(n, first) if len(n) else n
+
+
+def packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ordered ``keys`` and their ``counts``, a row for each range of keys: three bytes a key and eight a count, mostly zeros."""
+    ranges = keys >> RANGE_BITS
+    first = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])[: len(keys)])
+    ends = np.append(first, len(keys))
+    lowest = (keys & ((1 << RANGE_BITS) - 1)).astype("<i8").view("u1").reshape(-1, 8)[:, :3]
+    column = lambda data, size: pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * size).astype("i4")), pa.py_buffer(data.tobytes())])
+    return pa.record_batch([pa.array(ranges[first]), column(lowest, 3), column(counts.astype("<i8"), 8)], names=["range", "keys", "counts"])
+
+
+def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of rows that ``packed`` made."""
+    ranges, keys, counts = batch.columns
+    lowest = np.frombuffer(b"".join(keys.to_pylist()), "u1").reshape(-1, 3).astype("i8")
+    upper = np.repeat(ranges.to_numpy() << RANGE_BITS, pc.binary_length(keys).to_numpy() // 3)
+    return upper + lowest[:, 0] + (lowest[:, 1] << 8) + (lowest[:, 2] << 16), np.frombuffer(b"".join(counts.to_pylist()), "<i8")
+
+
 def mine_shards(
     docs: DataFrame, lengths: Sequence[int], filters: dict[int, np.ndarray], shards: int, min_count: int, filter_bits: int, chunk_bytes: int, flush_rows: int = 3_000_000
 ) -> dict[int, np.ndarray]:
     """``filters`` and those of the phrases of ``lengths`` words that are frequent in some shard.
 
     A shard is what every ``shards``-th task reads, so each task counts for one.
+    Most phrases occur once in a task, so their hashes travel packed, and a task
+    adds up one range of them after the other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -127,25 +158,34 @@ def mine_shards(
                 keys.append(found.view("i8") + ((length * shards + shard) << HASH_BITS))
                 counts.append(n)
             if sum(map(len, keys)) >= flush_rows:
-                yield summed(keys, counts)
+                yield packed(*added(keys, counts))
                 keys, counts = [], []
         if keys:
-            yield summed(keys, counts)
-
-    def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        every, n = np.concatenate(keys), np.concatenate(counts)
-        order = np.argsort(every, kind="stable")
-        every, n = every[order], n[order]
-        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
-        return pa.record_batch([pa.array(every[first]), pa.array(np.add.reduceat(n, first) if len(n) else n, pa.int64())], names=["key", "n"])
-
-    found = docs.mapInArrow(counted, "key long, n long")
-    frequent = found.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-min_count // shards))
-    length = F.floor(F.shiftright("key", HASH_BITS) / shards).alias("length")
-    place = F.shiftright(F.col("key").bitwiseAND((1 << HASH_BITS) - 1), HASH_BITS - filter_bits.bit_length() + 1)
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+            yield packed(*added(keys, counts))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros((2, 0), "i8")
+        for batch in batches:
+            more, n = unpacked(batch)
+            keys, counts = added([keys, more], [counts, n])
+            # The next batch may go on with the last range.
+            done = np.searchsorted(keys, batch.column("range")[-1].as_py() << RANGE_BITS) if len(batch) else 0
+            yield filter_words(keys[:done][counts[:done] >= least])
+            keys, counts = keys[done:], counts[done:]
+        yield filter_words(keys[counts >= least])
+
+    def filter_words(keys: np.ndarray) -> pa.RecordBatch:
+        """The bits of ``keys``, put together by their 64-bit words."""
+        place = (keys & ((1 << HASH_BITS) - 1)) >> (HASH_BITS - filter_bits.bit_length() + 1)
+        length, word, bits = (keys >> HASH_BITS) // shards, place >> 6, np.uint64(1) << (place & 63).astype("u8")
+        first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (length[1:] != length[:-1]))[: len(keys)])
+        bits = np.bitwise_or.reduceat(bits, first) if len(bits) else bits
+        return pa.record_batch([pa.array(length[first]), pa.array(word[first]), pa.array(bits.view("i8"))], names=["length", "word", "bits"])
+
+    least = -(-min_count // shards)
+    found = docs.mapInArrow(counted, "range long, keys binary, counts binary").repartition("range").sortWithinPartitions("range")
     # At most one row for each 64 bits of the filter, whatever the corpus.
-    words = frequent.select(length, place.alias("place")).groupBy("length", F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = found.mapInArrow(frequent, "length long, word long, bits long").groupBy("length", "word").agg(F.bit_or("bits").alias("bits")).toArrow()
     found_lengths = words.column("length").to_numpy()
     new = {length: np.zeros(filter_bits // 64, "u8") for length in lengths}
     for length in lengths:

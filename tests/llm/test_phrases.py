@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reviewlake.llm import phrases
@@ -69,3 +70,13 @@ def test_scores_of_large_counts_are_exact(spark):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.count_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_packed_counts_come_back():
+    keys = np.array([0, 5, (1 << phrases.RANGE_BITS) - 1, 1 << phrases.RANGE_BITS, 7 << 40, (7 << 40) + 70_000], "i8")
+    counts = np.array([1, 2**40, 3, 1, 1, 9], "i8")
+    rows = phrases.packed(*phrases.added([keys[::-1], keys[:2]], [counts[::-1], counts[:2]]))
+    assert len(rows) == 3
+    for own, expected in zip(phrases.unpacked(rows), (keys, counts + np.append(counts[:2], [0] * 4))):
+        assert own.tolist() == expected.tolist()
+    assert len(phrases.packed(*phrases.added([keys[:0]], [counts[:0]]))) == 0
