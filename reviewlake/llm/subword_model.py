@@ -1,10 +1,12 @@
 """Likelihood of texts under a subword model that sums over all segmentations.
 
-The pieces are those of an existing vocabulary, and their log-probabilities
-follow from its ranks. A text's probability is the sum over all its
-segmentations, found by a forward recursion in log space. Pieces never reach
-over the start of a word, so that sum is a product over words, and each
-distinct word of the corpus is worked out once.
+The pieces are those of an existing vocabulary. Its ranks give them first
+log-probabilities, which are then learned from the corpus. A word of the corpus
+is also a piece of its own, weighed by its count less a discount; the discounts
+go to the ways to spell a word from the vocabulary, known or not. A text's
+probability is the sum over all its segmentations, found by a forward recursion
+in log space. Pieces never reach over the start of a word, so that sum is a
+product over words, and each distinct word of the corpus is worked out once.
 
 A plain word model with add-half smoothing serves as comparison. Word counts
 grow with the corpus: scores of up to ``head_words`` frequent words are sent to
@@ -34,6 +36,8 @@ from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 VOCABULARY = "piece_bpe_32k.model"
 #: A text's end, as a word and as a piece; no word has a line break.
 END = b"\n"
+#: What a known word's count gives up for spelling words from pieces.
+DISCOUNT = 0.65
 
 
 def ranked_pieces(path: str) -> dict[bytes, float]:
@@ -81,6 +85,37 @@ class SubwordModel:
                     break
         return reach[-1]
 
+    def add_uses(self, word: bytes, uses: dict[bytes, float]) -> None:
+        """Add to ``uses`` how often each piece is expected in ``word``, over all its segmentations."""
+        spelled = word if word == END else b" " + word
+        get, begun, size = self.pieces.get, self.begun, len(spelled)
+        reach: list[float | None] = [0.0] + [None] * size
+        ways: list[list[tuple[int, bytes, float]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            here = reach[start]
+            for end in range(start + 1, size + 1):
+                part = spelled[start:end]
+                score = get(part)
+                if score is not None:
+                    way, others = here + score, reach[end]
+                    ways[end].append((start, part, way))
+                    if others is None:
+                        reach[end] = way
+                    elif way > others:
+                        reach[end] = way + log1p(exp(others - way))
+                    else:
+                        reach[end] = others + log1p(exp(way - others))
+                if part not in begun:
+                    break
+        # From the end back, each place hands its share on to the ways that lead there.
+        shares = [0.0] * size + [1.0]
+        for end in range(size, 0, -1):
+            share, total = shares[end], reach[end]
+            for start, part, way in ways[end]:
+                used = share * exp(way - total)
+                shares[start] += used
+                uses[part] = uses.get(part, 0.0) + used
+
 
 def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
     """(word, n) for every word of ``docs`` (text, learn), ends included.
@@ -110,6 +145,29 @@ def word_counts(docs: DataFrame, flush_words: int = 400_000) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def learned_pieces(counts: DataFrame, pieces: dict[bytes, float]) -> dict[bytes, float]:
+    """``pieces`` with log-probabilities learned from the words of ``counts`` (word, n) whose ``n`` is not 0.
+
+    One step of expectation maximization. Each distinct word counts once, since
+    pieces have to spell rare and unknown words. The given probabilities count
+    as half a use for each piece on average.
+    """
+    shared = counts.sparkSession.sparkContext.broadcast(pieces)
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, uses = SubwordModel(shared.value), {}
+        for batch in batches:
+            for word in batch.column("word").to_pylist():
+                model.add_uses(word, uses)
+        yield pa.record_batch([pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.float64())], names=["piece", "uses"])
+
+    found = counts.where("n > 0").select("word").mapInArrow(used, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    uses = {bytes(row["piece"]): row["uses"] for row in found.collect()}  # no more than there are pieces
+    given = len(pieces) / 2
+    total = sum(uses.values()) + given
+    return {piece: math.log((uses.get(piece, 0.0) + given * exp(score)) / total) for piece, score in pieces.items()}
+
+
 def scored_words(counts: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
     """``counts`` (word, n) with ``base`` and ``score``, each word's log10 probability under both models."""
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
@@ -119,9 +177,12 @@ def scored_words(counts: DataFrame, pieces: dict[bytes, float]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SubwordModel(shared.value)
         for batch in batches:
-            words = batch.column("word")
-            found = pa.array([model.log_probability(word) for word in words.to_pylist()], pa.float64())
-            yield pa.record_batch([words, batch.column("n"), found], names=["word", "n", "cut"])
+            words, n = batch.column("word"), batch.column("n").to_numpy()
+            found = np.array([model.log_probability(word) for word in words.to_pylist()], "f8")
+            if tokens:
+                whole = np.log(np.maximum(n - DISCOUNT, 0) / tokens, where=n > 0, out=np.full(len(n), -np.inf))
+                found = np.logaddexp(whole, found + math.log(DISCOUNT * distinct / tokens))
+            yield pa.record_batch([words, batch.column("n"), pa.array(found)], names=["word", "n", "cut"])
 
     return counts.mapInArrow(cut, "word binary, n long, cut double").select(
         "word",
@@ -147,13 +208,13 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
 def score_texts(docs: DataFrame, vocabulary: str, head_words: int = 200_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``learn``, which tells whether the word
-    model learns from the row; scores are log10 probabilities.
+    ``docs`` has ``doc_id``, ``text`` and ``learn``, which tells whether the
+    models learn from the row; scores are log10 probabilities.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = word_counts(docs).checkpoint()
-    words = scored_words(counts, ranked_pieces(vocabulary)).checkpoint()
+    words = scored_words(counts, learned_pieces(counts, ranked_pieces(vocabulary))).checkpoint()
     tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     head = {bytes(row["word"]): (row["base"], row["score"]) for row in frequent_words(words, head_words).collect()}
     shared = spark.sparkContext.broadcast(head)

@@ -252,6 +252,34 @@ def test_line_field_tells_good_from_bad(spark):
     assert [score >= 0.5 for score in scores[:-1]] == [bool(i % 2) for i in range(30, 60)] and 0 <= scores[-1] <= 1
 
 
+def pieces_after_one_step(pieces, words):
+    """Log-probabilities of pieces from their expected uses in ``words``, by forward and backward sums."""
+    chance, uses, longest = {piece: np.exp(score) for piece, score in pieces.items()}, Counter(), max(map(len, pieces))
+    for word in words:
+        text = word if word == subword_model.END else b" " + word
+        spans = [(i, k) for i in range(len(text)) for k in range(i + 1, min(len(text), i + longest) + 1) if text[i:k] in chance]
+        before, after = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+        for i, k in spans:
+            before[k] += before[i] * chance[text[i:k]]
+        for i, k in reversed(spans):
+            after[i] += after[k] * chance[text[i:k]]
+        for i, k in spans:
+            uses[text[i:k]] += before[i] * chance[text[i:k]] * after[k] / after[0]
+    half = len(pieces) / 2
+    return {piece: np.log((uses[piece] + half * chance[piece]) / (uses.total() + half)) for piece in pieces}
+
+
+def test_unseen_texts_score_close_to_the_word_model(spark):
+    rows = [(i, prose(i % 37, 200) + f" unseen{i}", i % 5 != 1) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (200, None, False), (201, "x" * 5000 + " 日本", False)], "doc_id long, text string, learn boolean")
+    found = subword_model.score_texts(docs, os.path.join(TOKENIZERS, subword_model.VOCABULARY)).toPandas().set_index("doc_id")
+    assert len(found) == 202 and np.isfinite(found["score"]).all()
+    unseen = found.loc[[i for i, _, learn in rows if not learn]]
+    assert unseen["score"].sum() > 1.2 * unseen["base_score"].sum()
+    nothing = subword_model.score_texts(docs.where("not learn"), os.path.join(TOKENIZERS, subword_model.VOCABULARY)).toPandas()
+    assert len(nothing) == 42 and np.isfinite(nothing["score"]).all()
+
+
 def test_subword_lattice_sums_all_segmentations(docs):
     pieces = {piece: -1.0 - i / 7 for i, piece in enumerate([b" ", b"a", b"b", b" a", b"ab", b"ba", b" ab"])}
     ways = lambda text: 1.0 if not text else sum(np.exp(pieces[text[:i]]) * ways(text[i:]) for i in range(1, len(text) + 1) if text[:i] in pieces)
@@ -261,12 +289,18 @@ def test_subword_lattice_sums_all_segmentations(docs):
     found = subword_model.score_texts(rows, path, head_words=5).toPandas()
     words = lambda text: [*(text or "").encode().lower().split(), subword_model.END]
     counts = Counter(word for row in rows.collect() if row["learn"] for word in words(row["text"]))
-    total, model = counts.total(), subword_model.SubwordModel(subword_model.ranked_pieces(path))
+    total, known = counts.total(), len(counts)
+    model = subword_model.SubwordModel(pieces_after_one_step(subword_model.ranked_pieces(path), counts))
+
+    def log10_probability(word):
+        spelled = np.log(0.65 * known / total) + model.log_probability(word)
+        return (np.logaddexp(np.log((counts[word] - 0.65) / total), spelled) if counts[word] else spelled) / np.log(10)
+
     expected = []
     for row in rows.collect():
         own = words(row["text"])
         base = sum(np.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in own)
-        score = sum(model.log_probability(word) for word in own) / np.log(10)
+        score = sum(log10_probability(word) for word in own)
         expected.append((-1 if row["doc_id"] is None else row["doc_id"], len(own), sum(counts[word] > 0 for word in own), total, base, score))
     found = sorted(found.fillna({"doc_id": -1}).itertuples(index=False, name=None))
     assert len(found) == len(expected)
