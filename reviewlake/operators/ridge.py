@@ -93,12 +93,12 @@ def fit_two_way_ridge(
         q = cells.join(pa, "row_key").join(pc, "col_key").select(
             "row_key", "col_key", (F.col("n") * (F.lit(p_m) + F.col("pa") + F.col("pc"))).alias("q")
         )
-        aq = (
-            q.groupBy("row_key").agg(F.sum("q").alias("aq")).select(F.lit(ROW).alias("kind"), F.col("row_key").alias("key"), "aq")
-            .unionByName(
-                q.groupBy("col_key").agg(F.sum("q").alias("aq")).select(F.lit(COL).alias("kind"), F.col("col_key").alias("key"), "aq")
-            )
+        # Each cell counts for its row and its column; dealt out after the joins, so that they run once.
+        sides = F.array(
+            F.struct(F.lit(ROW).alias("kind"), F.col("row_key").alias("key")),
+            F.struct(F.lit(COL).alias("kind"), F.col("col_key").alias("key")),
         )
+        aq = q.select("q", F.inline(sides)).groupBy("kind", "key").agg(F.sum("q").alias("aq"))
         with_ap = v.join(aq, ["kind", "key"], "left").withColumn(
             "ap", F.coalesce(F.col("aq"), F.lit(0.0)) + F.lit(penalty) * F.col("p")
         ).drop("aq").persist(StorageLevel.MEMORY_AND_DISK)
