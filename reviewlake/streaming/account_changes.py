@@ -5,7 +5,7 @@ Structured Streaming's file source. Each micro-batch, in ``foreachBatch``:
 
 1. gets one row per change_id: replays are dropped before the batch by the
    stream's own ``dropDuplicates("change_id")``, whose seen ids live in
-   Spark's checkpointed state store;
+   Spark's checkpointed state store, and the rest is stored under the batch id;
 2. writes the changes that cannot be applied to the quarantine folder;
 3. applies the valid ones, in change_id order, to the accounts state left by
    the previous batch (:func:`reviewlake.plans.accounts.apply_changes`);
@@ -69,8 +69,12 @@ def start_account_changes(
     spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(f"{quarantine_root}/batch=-1")
     spark.createDataFrame([], DONE_SCHEMA).write.mode("ignore").parquet(f"{root}/done/batch=-1")
 
-    def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.persist()
+    def handle(_: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session runs without adaptive execution, so each of the many steps below
+        # would take as many tasks as the state store has partitions. The caller's session sizes them by the data.
+        stored = layout.batch_path(f"{root}/changes", batch_id)
+        batch.write.mode("overwrite").parquet(stored)
+        fresh = spark.read.schema(CHANGE_SCHEMA).parquet(stored)
         problems = fresh.select(
             "change_id", "changed_at", "action", "username", change_problem().alias("reason")
         ).where(F.col("reason").isNotNull())
@@ -78,15 +82,14 @@ def start_account_changes(
         if batch_id == 0:
             before = initial_accounts
         else:
-            before = session.read.schema(ACCOUNTS_SCHEMA).parquet(_state_path(layout, batch_id - 1))
-        after = apply_changes(session, before, fresh.where(change_problem().isNull()), order=("change_id",))
+            before = spark.read.schema(ACCOUNTS_SCHEMA).parquet(_state_path(layout, batch_id - 1))
+        after = apply_changes(spark, before, fresh.where(change_problem().isNull()), order=("change_id",))
         after.write.mode("overwrite").parquet(_state_path(layout, batch_id))
-        fresh.unpersist()
-        session.createDataFrame([(batch_id,)], DONE_SCHEMA).write.mode("overwrite").parquet(
+        spark.createDataFrame([(batch_id,)], DONE_SCHEMA).write.mode("overwrite").parquet(
             layout.batch_path(f"{root}/done", batch_id)
         )
         if table:
-            _point_table(session, table, _state_path(layout, batch_id))
+            _point_table(spark, table, _state_path(layout, batch_id))
 
     stream = read_change_stream(spark, landing, files_per_batch).dropDuplicates(["change_id"])
     return run_batch_writer(spark, stream, layout, handle, available_now)

@@ -13,6 +13,7 @@ from brute import change_reason, replay_changes
 from datadirs import data_root
 from reviewlake.plans import accounts as A
 from reviewlake.sources import catalog as C
+from reviewlake.streaming import account_changes as AC
 
 ACCOUNTS = "username string, password string"
 
@@ -131,3 +132,20 @@ def test_applying_the_same_changes_again_quarantines_nothing_new(spark, odd):
         A.apply_account_changes(spark, table, changes, f"{database}.bad")
         counts.append(spark.table(f"{database}.bad").count())
     assert counts[0] == counts[1] > 0
+
+
+# Made-up accounts and changes; the passwords are invented test values.
+def test_stream_batches_are_sized_by_their_rows(spark):
+    """Few changes take few tasks, and leave few files, however many partitions the state store has."""
+    folder, parts = C.new_work_path(spark, "streams"), spark.conf.get("spark.sql.shuffle.partitions")
+    initial = spark.range(400).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("username"), F.lit("p").alias("password"))
+    rows = [(i, None, "update", f"u{i}", "p", "q") for i in range(100)] + [(3, None, "update", "u3", "p", "q")]
+    spark.createDataFrame(rows, AC.CHANGE_SCHEMA).repartition(2).write.parquet(f"{folder}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        AC.start_account_changes(spark, f"{folder}/landing", folder, initial).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    found = AC.read_accounts(spark, folder, initial)
+    assert _rows(found) == Counter({(f"u{i}", "q" if i < 100 else "p"): 1 for i in range(400)})
+    assert len(found.inputFiles()) < 20
