@@ -115,11 +115,12 @@ def _further_lines(around: Column, agreed: Column, line: Callable[[Column], Colu
 
 def repeated_runs(docs: DataFrame, min_words: int = 40, sure_words: int = 50) -> DataFrame:
     """(id, runs) for those of ``docs`` (id, text) with repeats: the first line and the line after the last of each."""
-    prints = line_fingerprints(docs, min_words, sure_words)
+    # Dealt once for the aggregate and the join below, which both need all its columns, so that texts are fingerprinted once.
+    prints = line_fingerprints(docs, min_words, sure_words).repartition("digest")
     place = F.struct("id", "start")
     firsts = (
         prints.groupBy("digest")
-        .agg(F.min(F.struct(place.alias("place"), "before", "after")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct(place.alias("place"), "stop", "before", "after")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .drop("n")
     )

@@ -148,6 +148,20 @@ def test_repeated_runs_go_and_first_ones_stay(spark, docs):
     assert line_dedup.remove_repeated_runs(docs).count() == docs.count()
 
 
+def test_repeats_are_found_in_one_reading_of_the_texts(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text: str) -> str:
+        read.add(1)
+        return text
+
+    lines = "\n".join(f"line {i} " + "word " * 12 for i in range(8))
+    table = spark.createDataFrame([(i, lines) for i in range(20)], "id long, text string")
+    found = line_dedup.repeated_runs(table.select("id", F.udf(counted, "string")("text").alias("text"))).collect()
+    assert {row["id"] for row in found} == set(range(1, 20))
+    assert read.value == 20
+
+
 def test_copies_of_edited_copies_go_whole(spark):
     rows, kept = [], {}
     for i in range(0, 60, 3):
