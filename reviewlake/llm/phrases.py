@@ -1,12 +1,18 @@
 """Collocations: phrases whose words belong together, mined from a whole corpus.
 
-Mining follows the partition scheme of Savasere, Omiecinski and Navathe. A
-phrase that occurs ``min_count`` times over ``shards`` shards occurs at least
+Words are counted first, and the frequent ones numbered. Longer phrases are
+mined by the partition scheme of Savasere, Omiecinski and Navathe. A phrase that
+occurs ``min_count`` times over ``shards`` shards occurs at least
 ``min_count / shards`` times in one of them. So each shard is mined at that
 lower support, the phrases frequent in any shard are candidates, and one more
 pass counts all candidates exactly. Shorter phrases are mined first: a phrase
 can be frequent only if the phrases within it are.
 
+The last pass counts a phrase as the numbers of its words. Every task adds up
+the phrases of a stretch of text and sends them packed, by ranges of their
+hashes; another task adds up a range. So the rows sent grow with the text,
+however many more phrases become frequent in a larger corpus.
+
 Candidates are kept as bits of a filter of fixed size, which all tasks get. A
 false hit in it costs some counting and changes nothing: shards count hashes,
 but the last pass counts the phrases themselves.
@@ -18,6 +24,7 @@ empty, and equal rows count each.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +44,8 @@ LONGEST = 4
 HASH_BITS = 36
 #: Keys that differ in these lowest bits alone leave a task in one row; at most 24, three bytes.
 RANGE_BITS = 22
+#: Ranges of hashes by which numbered phrases are added up; a task holds one range at a time.
+PHRASE_RANGES = 1 << 13
 
 
 class Words:
@@ -55,9 +64,12 @@ class Words:
         breaks = codes == (spelled.index(b"\n") if b"\n" in spelled else -1)
         ends = np.append(np.flatnonzero(breaks), len(codes))
         room = np.repeat(ends, np.diff(ends, prepend=-1))[: len(codes)] - np.arange(len(codes))
-        self.codes, self.room = codes[~breaks], room[~breaks]
-        seed = xxhash.xxh32_intdigest(lang)
-        self.hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spelled], "u8")[self.codes]
+        self.codes, self.room, self.lang = codes[~breaks], room[~breaks], lang
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        seed = xxhash.xxh32_intdigest(self.lang)
+        return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.spelled.to_pylist()], "u8")[self.codes]
 
     def phrase_hashes(self, length: int) -> np.ndarray:
         """A hash of the ``length`` words from each word on, where there are as many."""
@@ -78,14 +90,9 @@ class Words:
                 passed &= hit[i : size + i]
         return np.flatnonzero(passed)
 
-    def counted(self, length: int, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The distinct phrases of ``length`` words at ``places``, joined by spaces, and how often each is there."""
-        names, most = self.codes[places], len(self.spelled)
-        for i in range(1, length):
-            names = np.unique(names * most + self.codes[places + i], return_inverse=True)[1]
-        _, first, counts = np.unique(names, return_index=True, return_counts=True)
-        words = [self.spelled.take(pa.array(self.codes[places[first] + i])) for i in range(length)]
-        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())), counts
+    def numbers(self, known: pa.Array) -> np.ndarray:
+        """The place of each word in ``known``, from 1 on; 0 if it is not there."""
+        return pc.fill_null(pc.index_in(self.spelled, known), -1).to_numpy()[self.codes] + 1
 
 
 def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -194,41 +201,123 @@ def mine_shards(
     return filters | new
 
 
-def count_phrases(docs: DataFrame, min_count: int = 30, shards: int = 5, filter_bits: int = 1 << 26, chunk_bytes: int = 4_000_000, flush_rows: int = 500_000) -> DataFrame:
+def frequent_words(docs: DataFrame, min_count: int, chunk_bytes: int, flush_rows: int = 500_000) -> pa.Table:
+    """(lang, word) for the words that ``docs`` have ``min_count`` times or more, and an empty word for each language."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for lang, words in by_language(batches, chunk_bytes):
+            n = np.bincount(words.codes, minlength=len(words.spelled))
+            there = np.flatnonzero(n)
+            spelled = pa.concat_arrays([words.spelled.take(pa.array(there)), pa.array([b""], pa.large_binary())])
+            same = pa.array([lang] * len(spelled), pa.string())
+            waiting.append(pa.table([same, spelled.cast(pa.binary()).cast(pa.string()), pa.array(np.append(n[there], 0))], names=["lang", "word", "n"]))
+            rows += len(spelled)
+            if rows >= flush_rows:
+                yield from summed(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield from summed(waiting)
+
+    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        """Counts of several chunks put together before they leave the task."""
+        every = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")])
+        return every.select(["lang", "word", "n_sum"]).rename_columns(["lang", "word", "n"]).to_batches()
+
+    counts = docs.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= min_count) | (F.col("word") == "")).select("lang", "word").toArrow().combine_chunks()
+
+
+def word_filter(vocabulary: pa.Table, filter_bits: int) -> np.ndarray:
+    """The filter of the words of ``vocabulary``, as ``passes`` reads it."""
+    seeds = {lang: xxhash.xxh32_intdigest(lang) for lang in vocabulary.column("lang").unique().to_pylist()}
+    pairs = zip(vocabulary.column("word").to_pylist(), vocabulary.column("lang").to_pylist())
+    places = np.array([xxhash.xxh3_64_intdigest(word, seeds[lang]) for word, lang in pairs], "u8") >> np.uint64(64 - filter_bits.bit_length() + 1)
+    bitmap = np.zeros(filter_bits // 64, "u8")
+    np.bitwise_or.at(bitmap, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
+    return bitmap
+
+
+def add_up(phrases: np.ndarray) -> np.ndarray:
+    """The distinct phrases among the columns of ``phrases``: two rows with the numbers of up to four words, and one with counts, which are added up."""
+    table = pa.table(list(phrases), names=["first", "last", "n"]).group_by(["first", "last"], use_threads=False).aggregate([("n", "sum")])
+    return np.stack([table.column(name).to_numpy() for name in ("first", "last", "n_sum")])
+
+
+def by_ranges(phrases: np.ndarray) -> pa.RecordBatch:
+    """The columns of ``phrases`` compressed, a row for each range of their hashes."""
+    first, last = phrases[:2].view("u8")
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ (last + (first >> np.uint64(29)))) * np.uint64(0xBF58476D1CE4E5B9)
+    ranges = (mixed >> np.uint64(40)).astype("i4") % PHRASE_RANGES
+    order = np.argsort(ranges.astype("u2"), kind="stable")
+    found, starts = np.unique(ranges[order], return_index=True)
+    # Bytes of the same place stand together, since most are zeros.
+    data = np.ascontiguousarray(phrases.T[order]).view("u1")
+    rows = [pa.compress(data[i:j].T.tobytes(), "zstd", asbytes=True) for i, j in zip(starts, np.append(starts[1:], len(order)))]
+    return pa.record_batch([pa.array(found), pa.array(np.diff(starts, append=len(order))), pa.array(rows, pa.binary())], names=["range", "size", "phrases"])
+
+
+def from_ranges(rows: pa.Table) -> np.ndarray:
+    """The phrases of rows that ``by_ranges`` made."""
+    pairs = zip(rows.column("phrases").to_pylist(), rows.column("size").to_pylist())
+    data = [np.frombuffer(pa.decompress(row, 24 * size, "zstd", asbytes=True), "u1").reshape(24, size) for row, size in pairs]
+    return np.ascontiguousarray(np.concatenate(data, axis=1).T).view("i8").T
+
+
+def count_phrases(
+    docs: DataFrame, min_count: int = 30, shards: int = 5, filter_bits: int = 1 << 26, chunk_bytes: int = 4_000_000, flush_rows: int = 1_500_000
+) -> DataFrame:
     """(lang, words, phrase, n): exact counts of the phrases of up to four words that ``docs`` (text, lang) have ``min_count`` times or more.
 
     The row with 0 words counts all words of its language, however few.
     """
     docs = docs.select(F.col("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    filters: dict[int, np.ndarray] = {}
-    for lengths in ([1], [2], [3, 4]):
+    vocabulary = frequent_words(docs, min_count, chunk_bytes)
+    filters = {1: word_filter(vocabulary, filter_bits)}
+    for lengths in ([2], [3, 4]):
         filters = mine_shards(docs, lengths, filters, shards, min_count, filter_bits, chunk_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, filters))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, filters = shared.value
+        known: dict[str, tuple[np.ndarray, pa.Array]] = {}
         waiting, rows = [], 0
         for lang, words in by_language(batches, chunk_bytes):
-            waiting.append(table(lang, 0, pa.array([b""]), np.array([len(words.codes)])))
+            if lang not in known:
+                own = np.flatnonzero(pc.equal(vocabulary.column("lang"), lang).to_numpy())
+                spelled = vocabulary.column("word").take(pa.array(own)).combine_chunks()
+                known[lang] = np.append(0, own + 1), spelled.cast(pa.binary()).cast(pa.large_binary())
+            own, spelled = known[lang]
+            waiting.append(np.array([[own[1 + spelled.index(b"").as_py()] << 32], [0], [len(words.codes)]]))
+            numbers = own[words.numbers(spelled)]
             for length in range(1, LONGEST + 1):
-                waiting.append(table(lang, length, *words.counted(length, words.frequent(length, shared.value))))
-            rows += sum(map(len, waiting[-LONGEST - 1 :]))
+                places = words.frequent(length, filters)
+                for i in range(length):
+                    places = places[numbers[places + i] > 0]
+                four = [numbers[places + i] if i < length else 0 for i in range(LONGEST)]
+                waiting.append(np.stack(np.broadcast_arrays(four[0] << 32 | four[1], four[2] << 32 | four[3], 1)))
+                rows += len(places)
             if rows >= flush_rows:
-                yield from summed(waiting)
+                yield by_ranges(add_up(np.concatenate(waiting, axis=1)))
                 waiting, rows = [], 0
         if waiting:
-            yield from summed(waiting)
-
-    def summed(tables: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        """Counts of several chunks put together before they leave the task."""
-        every = pa.Table.from_batches(tables).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return every.select(["lang", "words", "phrase", "n_sum"]).rename_columns(["lang", "words", "phrase", "n"]).to_batches()
-
-    def table(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        same = [pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), length, "i4"))]
-        return pa.record_batch([*same, phrases.cast(pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "words", "phrase", "n"])
-
-    found = docs.mapInArrow(counted, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
+            yield by_ranges(add_up(np.concatenate(waiting, axis=1)))
+
+    def spelled(rows: pa.Table) -> pa.Table:
+        """The frequent phrases of a range."""
+        vocabulary, _ = shared.value
+        first, last, n = add_up(from_ranges(rows))
+        numbers = np.stack([first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF])
+        total = pc.equal(vocabulary.column("word").take(pa.array(numbers[0] - 1)), "").to_numpy()
+        chosen = total | (n >= min_count)
+        numbers, n, total = numbers[:, chosen], n[chosen], total[chosen]
+        words = [vocabulary.column("word").take(pa.array(own - 1, mask=own == 0)) for own in numbers]
+        phrase = pc.binary_join_element_wise(*words, " ", null_handling="skip")
+        length = np.where(total, 0, (numbers > 0).sum(axis=0)).astype("i4")
+        return pa.table([vocabulary.column("lang").take(pa.array(numbers[0] - 1)), pa.array(length), phrase, pa.array(n)], names=["lang", "words", "phrase", "n"])
+
+    found = docs.mapInArrow(counted, "range int, size long, phrases binary")
+    return found.groupBy("range").applyInArrow(spelled, "lang string, words int, phrase string, n long")
 
 
 def part(phrase: Column, first: Column, words: Column) -> Column:

@@ -8,6 +8,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlake.llm import phrases
@@ -72,6 +73,14 @@ def test_an_empty_table_has_no_phrases(spark):
     assert phrases.count_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
+def test_numbered_phrases_leave_a_task_in_one_row_a_range():
+    chosen = np.random.default_rng(3)
+    counts = Counter((int(first), int(last)) for first, last in chosen.integers(1, 400, (60_000, 2)) << 32)
+    sent = phrases.by_ranges(phrases.add_up(np.array([[*key, n] for key, n in counts.items() for _ in range(2)], "i8").T))
+    assert len(sent) == len(set(sent.column("range").to_pylist())) <= phrases.PHRASE_RANGES < len(counts)
+    assert {(first, last): n for first, last, n in phrases.from_ranges(pa.Table.from_batches([sent])).T.tolist()} == {key: 2 * n for key, n in counts.items()}
+
+
 def test_packed_counts_come_back():
     keys = np.array([0, 5, (1 << phrases.RANGE_BITS) - 1, 1 << phrases.RANGE_BITS, 7 << 40, (7 << 40) + 70_000], "i8")
     counts = np.array([1, 2**40, 3, 1, 1, 9], "i8")
