complete_web_scores: deal out whole reviews once, not twice

Symptom: Filling missing web scores shuffled about eight times the size of the tables it read.
Evidence: Over 1.02 million reviews, two of the shuffles carried all 67 review columns (306 MB each), one by id and one by shop name, and the shop means read the reviews twice.
Fix: Look up what may fill a gap once per id and location that lack a score, using those two columns only, and join whole reviews with the outcome once; a window over the spellings replaces the second reading for the shop means.
Effect: at 1 GB of input CPU 1148 -> 947 s, shuffle 6.41 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.07 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 294 -> 218 MB; at 6 GB of input CPU 4033 -> 3222 s, shuffle 38.25 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.44 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 487 -> 738 MB; with hot keys, at 1 GB of input CPU 1010 -> 957 s, shuffle 6.39 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.03 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 772 -> 247 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.scalars import name_key
@@ -21,19 +21,23 @@ def with_web_scores(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
     store (``shop``), else NULL. Shops are told by name, however spelled.
 
     Scores are summed for each spelling before names are compared, so a busy
-    shop is no larger than its spellings.
+    shop is no larger than its spellings. What may fill a gap is looked up for
+    each id and location that lack a score, so whole reviews are dealt out once.
     """
     rated = ratings.where("id_number IS NOT NULL").groupBy(F.col("id_number").alias("id")).agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}_rating") for c in SCORES])
     sums = [f(F.col(c).cast("double")).alias(f"{c}_{name}") for c in SCORES for name, f in (("total", F.sum), ("n", F.count))]
     spelled = reviews.where("location IS NOT NULL").groupBy("location").agg(*sums).withColumn("key", name_key("location")).where("key <> ''")
-    means = spelled.groupBy("key").agg(*[F.try_divide(F.sum(f"{c}_total"), F.sum(f"{c}_n")).alias(f"{c}_shop") for c in SCORES])
-    shops = spelled.select("location", "key").join(means, "key").drop("key")
+    spellings = Window.partitionBy("key")
+    shops = spelled.select("location", *[F.try_divide(F.sum(f"{c}_total").over(spellings), F.sum(f"{c}_n").over(spellings)).alias(f"{c}_shop") for c in SCORES])
+    lacking = reviews.where(" OR ".join(f"{c} IS NULL" for c in SCORES)).select("id", "location").distinct()
+    found = lacking.join(rated, "id", "left").join(shops, "location", "left").withColumnsRenamed({"id": "_id", "location": "_location"})
     filled, origin = {}, {}
     for c in SCORES:
         filled[c] = F.coalesce(c, F.col(f"{c}_rating").cast("float"), F.col(f"{c}_shop").cast("float"))
         origin[f"{c}_from"] = F.when(F.col(c).isNotNull(), "review").when(F.col(f"{c}_rating").isNotNull(), "rating").when(F.col(f"{c}_shop").isNotNull(), "shop")
     # Where scores come from is told before they are filled.
-    return reviews.join(rated, "id", "left").join(shops, "location", "left").withColumns(origin).withColumns(filled).select(*reviews.columns, *origin)
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("location").eqNullSafe(F.col("_location"))
+    return reviews.join(found, same, "left").withColumns(origin).withColumns(filled).select(*reviews.columns, *origin)
 
 
 def complete_web_scores(spark: SparkSession, table: str, ratings: DataFrame) -> DataFrame:

@@ -78,10 +78,13 @@ def test_scores_come_from_ratings_then_the_shop(spark):
     names = [name for name, _ in REVIEW_COLUMNS]
     row = lambda **values: tuple(values.get(name) for name in names)
     rows = [row(id=1, location="Grill", yelp=4.0), row(id=2, location=" GRILL"), row(id=2, location=" GRILL"), row(id=3, location="grill", yelp=2.0), row(id=None, location=None), row(id=4, location=" ", google=1.0), row(id=5, location=" ")]
+    rows += [row(location="GRILL"), row(location="GRILL"), row(id=2, location=None, google=2.0), row(id=2, location=None)]
     ratings = spark.createDataFrame([(2, "Grill", None, 3.0, 0.0), (2, "Grill", None, 4.0, 0.0), (None, "x", 5.0, 5.0, 5.0)], struct(RATING_COLUMNS))
     table = C.copy_in(spark, C.open_database(spark), "reviews", spark.createDataFrame(rows, struct(REVIEW_COLUMNS)))
     found = sorted(map(tuple, web_scores.complete_web_scores(spark, table, ratings).collect()), key=str)
     twice = (2, " GRILL", 3.0, "shop", 3.5, "rating")
-    assert found == sorted([(1, "Grill", 4.0, "review", None, None), twice, twice, (3, "grill", 2.0, "review", None, None), (None,) * 6, (4, " ", None, None, 1.0, "review"), (5, " ", None, None, None, None)], key=str)
+    without_id = [(None, "GRILL", 3.0, "shop", None, None)] * 2
+    without_name = [(2, None, None, None, 2.0, "review"), (2, None, None, None, 3.5, "rating")]
+    assert found == sorted([(1, "Grill", 4.0, "review", None, None), twice, twice, (3, "grill", 2.0, "review", None, None), (None,) * 6, (4, " ", None, None, 1.0, "review"), (5, " ", None, None, None, None), *without_id, *without_name], key=str)
     after = spark.table(table)
     assert after.columns == names and sorted(map(str, after.select("id", "yelp", "google").collect())) == sorted(f"Row(id={r[0]}, yelp={r[2]}, google={r[4]})" for r in found)

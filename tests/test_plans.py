@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from reviewlake.plans import reports, summaries
+from reviewlake.plans.web_scores import with_web_scores
+from reviewlake.schemas import RATING_COLUMNS, REVIEW_COLUMNS, struct
 
 
 def plan(df) -> str:
@@ -43,3 +46,15 @@ def test_no_python_evaluation(spark, sf001, name):
     module = reports if hasattr(reports, name) else summaries
     text = plan(getattr(module, name)(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_whole_reviews_are_dealt_out_once_to_fill_scores(spark):
+    reviews, ratings = [spark.createDataFrame([], struct(columns)) for columns in (REVIEW_COLUMNS, RATING_COLUMNS)]
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(with_web_scores(reviews, ratings))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
+    assert sum(n >= len(REVIEW_COLUMNS) for n in widths) == 1
