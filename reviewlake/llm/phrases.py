@@ -4,11 +4,12 @@ Words are counted first, and the frequent ones numbered. Longer phrases are
 mined by the partition scheme of Savasere, Omiecinski and Navathe. A phrase that
 occurs ``min_count`` times over ``shards`` shards occurs at least
 ``min_count / shards`` times in one of them. So each shard is mined at that
-lower support, the phrases frequent in any shard are candidates, and one more
-pass counts all candidates exactly. Shorter phrases are mined first: a phrase
-can be frequent only if the phrases within it are.
+lower support, and one more pass counts the candidates exactly. Candidates are
+the phrases frequent in any shard, less those that cannot reach ``min_count``
+even if every other shard has them just below its support. Shorter phrases are
+mined first: a phrase can be frequent only if the phrases within it are.
 
-The last pass counts a phrase as the numbers of its words. Every task adds up
+The last pass counts a phrase of two words or more as the numbers of its words. Every task adds up
 the phrases of a stretch of text and sends them packed, by ranges of their
 hashes; another task adds up a range. So the rows sent grow with the text,
 however many more phrases become frequent in a larger corpus.
@@ -40,7 +41,7 @@ from reviewlake.sources.catalog import ensure_checkpoint_dir, read_table
 #: A-Z to lower case, tab to space, and every character that ends a piece of text to a line break.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 LONGEST = 4
-#: Bits of a phrase's hash that shards count by; the shard and the phrase's length come above them.
+#: Bits of a phrase's hash that shards count by; the phrase's length comes above them.
 HASH_BITS = 36
 #: Keys that differ in these lowest bits alone leave a task in one row; at most 24, three bytes.
 RANGE_BITS = 22
@@ -151,7 +152,8 @@ def mine_shards(
 
     A shard is what every ``shards``-th task reads, so each task counts for one.
     Most phrases occur once in a task, so their hashes travel packed, and a task
-    adds up one range of them after the other.
+    adds up one range of them after the other, for each shard. Phrases that then
+    cannot have ``min_count`` in all are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -162,35 +164,45 @@ def mine_shards(
             for length in lengths:
                 hashes = words.phrase_hashes(length)[words.frequent(length, shared.value)] >> np.uint64(64 - HASH_BITS)
                 found, n = np.unique(hashes, return_counts=True)
-                keys.append(found.view("i8") + ((length * shards + shard) << HASH_BITS))
+                keys.append(found.view("i8") + (length << HASH_BITS))
                 counts.append(n)
             if sum(map(len, keys)) >= flush_rows:
-                yield packed(*added(keys, counts))
+                yield of_shard(packed(*added(keys, counts)), shard)
                 keys, counts = [], []
         if keys:
-            yield packed(*added(keys, counts))
+            yield of_shard(packed(*added(keys, counts)), shard)
+
+    def of_shard(rows: pa.RecordBatch, shard: int) -> pa.RecordBatch:
+        return rows.append_column("shard", pa.array(np.full(len(rows), shard)))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros((2, 0), "i8")
         for batch in batches:
-            more, n = unpacked(batch)
-            keys, counts = added([keys, more], [counts, n])
+            more, n = unpacked(batch.select(["range", "keys", "counts"]))
+            shard = np.repeat(batch.column("shard").to_numpy(), pc.binary_length(batch.column("keys")).to_numpy() // 3)
+            keys, counts = added([keys, more * shards + shard], [counts, n])
             # The next batch may go on with the last range.
-            done = np.searchsorted(keys, batch.column("range")[-1].as_py() << RANGE_BITS) if len(batch) else 0
-            yield filter_words(keys[:done][counts[:done] >= least])
+            done = np.searchsorted(keys, (batch.column("range")[-1].as_py() << RANGE_BITS) * shards) if len(batch) else 0
+            yield filter_words(candidates(keys[:done], counts[:done]))
             keys, counts = keys[done:], counts[done:]
-        yield filter_words(keys[counts >= least])
+        yield filter_words(candidates(keys, counts))
+
+    def candidates(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The phrases frequent in some shard that can reach ``min_count`` if each other shard has ``least - 1``."""
+        frequent = counts >= least
+        phrases, above = added([keys[frequent] // shards], [counts[frequent] - (least - 1)])
+        return phrases[above + shards * (least - 1) >= min_count]
 
     def filter_words(keys: np.ndarray) -> pa.RecordBatch:
         """The bits of ``keys``, put together by their 64-bit words."""
         place = (keys & ((1 << HASH_BITS) - 1)) >> (HASH_BITS - filter_bits.bit_length() + 1)
-        length, word, bits = (keys >> HASH_BITS) // shards, place >> 6, np.uint64(1) << (place & 63).astype("u8")
+        length, word, bits = keys >> HASH_BITS, place >> 6, np.uint64(1) << (place & 63).astype("u8")
         first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (length[1:] != length[:-1]))[: len(keys)])
         bits = np.bitwise_or.reduceat(bits, first) if len(bits) else bits
         return pa.record_batch([pa.array(length[first]), pa.array(word[first]), pa.array(bits.view("i8"))], names=["length", "word", "bits"])
 
     least = -(-min_count // shards)
-    found = docs.mapInArrow(counted, "range long, keys binary, counts binary").repartition("range").sortWithinPartitions("range")
+    found = docs.mapInArrow(counted, "range long, keys binary, counts binary, shard long").repartition("range").sortWithinPartitions("range")
     # At most one row for each 64 bits of the filter, whatever the corpus.
     words = found.mapInArrow(frequent, "length long, word long, bits long").groupBy("length", "word").agg(F.bit_or("bits").alias("bits")).toArrow()
     found_lengths = words.column("length").to_numpy()
@@ -201,8 +213,8 @@ def mine_shards(
     return filters | new
 
 
-def frequent_words(docs: DataFrame, min_count: int, chunk_bytes: int, flush_rows: int = 500_000) -> pa.Table:
-    """(lang, word) for the words that ``docs`` have ``min_count`` times or more, and an empty word for each language."""
+def frequent_words(docs: DataFrame, min_count: int, chunk_bytes: int, flush_rows: int = 500_000) -> DataFrame:
+    """(lang, word, n) for the words that ``docs`` have ``min_count`` times or more; an empty word counts all of its language."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -211,7 +223,7 @@ def frequent_words(docs: DataFrame, min_count: int, chunk_bytes: int, flush_rows
             there = np.flatnonzero(n)
             spelled = pa.concat_arrays([words.spelled.take(pa.array(there)), pa.array([b""], pa.large_binary())])
             same = pa.array([lang] * len(spelled), pa.string())
-            waiting.append(pa.table([same, spelled.cast(pa.binary()).cast(pa.string()), pa.array(np.append(n[there], 0))], names=["lang", "word", "n"]))
+            waiting.append(pa.table([same, spelled.cast(pa.binary()).cast(pa.string()), pa.array(np.append(n[there], len(words.codes)))], names=["lang", "word", "n"]))
             rows += len(spelled)
             if rows >= flush_rows:
                 yield from summed(waiting)
@@ -225,7 +237,7 @@ def frequent_words(docs: DataFrame, min_count: int, chunk_bytes: int, flush_rows
         return every.select(["lang", "word", "n_sum"]).rename_columns(["lang", "word", "n"]).to_batches()
 
     counts = docs.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= min_count) | (F.col("word") == "")).select("lang", "word").toArrow().combine_chunks()
+    return counts.where((F.col("n") >= min_count) | (F.col("word") == ""))
 
 
 def word_filter(vocabulary: pa.Table, filter_bits: int) -> np.ndarray:
@@ -272,7 +284,9 @@ def count_phrases(
     The row with 0 words counts all words of its language, however few.
     """
     docs = docs.select(F.col("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    vocabulary = frequent_words(docs, min_count, chunk_bytes)
+    ensure_checkpoint_dir(docs.sparkSession)
+    single = frequent_words(docs, min_count, chunk_bytes).checkpoint()
+    vocabulary = single.select("lang", "word").toArrow().combine_chunks()
     filters = {1: word_filter(vocabulary, filter_bits)}
     for lengths in ([2], [3, 4]):
         filters = mine_shards(docs, lengths, filters, shards, min_count, filter_bits, chunk_bytes)
@@ -288,9 +302,8 @@ def count_phrases(
                 spelled = vocabulary.column("word").take(pa.array(own)).combine_chunks()
                 known[lang] = np.append(0, own + 1), spelled.cast(pa.binary()).cast(pa.large_binary())
             own, spelled = known[lang]
-            waiting.append(np.array([[own[1 + spelled.index(b"").as_py()] << 32], [0], [len(words.codes)]]))
             numbers = own[words.numbers(spelled)]
-            for length in range(1, LONGEST + 1):
+            for length in range(2, LONGEST + 1):
                 places = words.frequent(length, filters)
                 for i in range(length):
                     places = places[numbers[places + i] > 0]
@@ -300,7 +313,7 @@ def count_phrases(
             if rows >= flush_rows:
                 yield by_ranges(add_up(np.concatenate(waiting, axis=1)))
                 waiting, rows = [], 0
-        if waiting:
+        if rows:
             yield by_ranges(add_up(np.concatenate(waiting, axis=1)))
 
     def spelled(rows: pa.Table) -> pa.Table:
@@ -308,16 +321,15 @@ def count_phrases(
         vocabulary, _ = shared.value
         first, last, n = add_up(from_ranges(rows))
         numbers = np.stack([first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF])
-        total = pc.equal(vocabulary.column("word").take(pa.array(numbers[0] - 1)), "").to_numpy()
-        chosen = total | (n >= min_count)
-        numbers, n, total = numbers[:, chosen], n[chosen], total[chosen]
+        numbers, n = numbers[:, n >= min_count], n[n >= min_count]
         words = [vocabulary.column("word").take(pa.array(own - 1, mask=own == 0)) for own in numbers]
         phrase = pc.binary_join_element_wise(*words, " ", null_handling="skip")
-        length = np.where(total, 0, (numbers > 0).sum(axis=0)).astype("i4")
+        length = (numbers > 0).sum(axis=0).astype("i4")
         return pa.table([vocabulary.column("lang").take(pa.array(numbers[0] - 1)), pa.array(length), phrase, pa.array(n)], names=["lang", "words", "phrase", "n"])
 
     found = docs.mapInArrow(counted, "range int, size long, phrases binary")
-    return found.groupBy("range").applyInArrow(spelled, "lang string, words int, phrase string, n long")
+    longer = found.groupBy("range").applyInArrow(spelled, "lang string, words int, phrase string, n long")
+    return single.select("lang", F.when(F.col("word") == "", 0).otherwise(1).alias("words"), F.col("word").alias("phrase"), "n").unionAll(longer)
 
 
 def part(phrase: Column, first: Column, words: Column) -> Column:

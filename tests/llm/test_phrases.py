@@ -62,6 +62,14 @@ def test_collocations_equal_a_plain_count(spark, rows):
         assert sorted(map(tuple, found)) == by_counting(rows, 30, 40)
 
 
+def test_phrases_that_cannot_be_frequent_in_all_are_not_counted(spark):
+    # One partition is one of five shards: six times there and at most five in each other is 26, ten times may be 30.
+    table = spark.createDataFrame([("few times. " * 6 + "many times. " * 10, "en")], "text string, lang string").coalesce(1)
+    found = phrases.mine_shards(table, [2], {}, shards=5, min_count=30, filter_bits=1 << 12, chunk_bytes=500)
+    many = phrases.Words([b"many times"], "en").phrase_hashes(2)
+    assert np.unpackbits(found[2].view("u1")).sum() == 1 and phrases.passes(found[2], many).all()
+
+
 def test_scores_of_large_counts_are_exact(spark):
     size = 10**16 + 1
     counts = [("en", 1, "a", 3 * size), ("en", 1, "b", size), ("en", 2, "a b", size), ("en", 0, "", 5 * size)]
