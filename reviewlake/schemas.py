stream_rated_reviews: decide once per batch which deliveries are first

Symptom: Every batch scanned its own lines and the register of loaded files several times for the same answer.
Evidence: Counting the partitions of the lines to parse, writing them and writing the register each grouped the batch by file again, and new reviews were joined separately with new and with stored ratings.
Fix: Write the decision to the register first and read it back from there, which all streams of delivered files now do, and join new reviews with all ratings so far in one join. Registers written before stay readable.
Effect: at 1 GB of input CPU 448 -> 396 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 2.53 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 910 -> 753 s, shuffle 4.99 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 55.40 -> 15.13 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 436 -> 393 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 2.53 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -138,6 +138,7 @@ _TYPES = {
     "string": T.StringType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
 }
 
 

@@ -8,9 +8,10 @@ Structured Streaming's file source. Each micro-batch is handled by
 1. Deliveries in the batch are reduced to the earliest ``arrived_at`` per
    file name, and file names loaded by earlier batches are dropped (a join
    against the batch-partitioned register of loaded files).
-2. The lines of the surviving first deliveries are parsed.
-3. The batch writes its output and its register entries into folders named
-   after the batch id, overwriting them.
+2. That decision is written to the register, in a folder named after the batch
+   id, and read from there, so it is made once.
+3. The lines of the surviving first deliveries are parsed, and the batch writes
+   its output into a folder named after its id as well, overwriting it.
 
 Spark records a batch as done only after ``foreachBatch`` returns, and a
 restarted query replays an unfinished batch with the same id and the same
@@ -40,7 +41,8 @@ from reviewlake.sources.catalog import conform, create_if_absent, table_location
 
 LINE_SCHEMA = struct(LINE_COLUMNS)
 BATCH = "batch"
-REGISTER_SCHEMA = struct([("file_name", "string"), ("first_arrival", "timestamp")])
+#: The files of each batch; ``known`` ones were registered by an earlier batch.
+REGISTER_SCHEMA = struct([("file_name", "string"), ("first_arrival", "timestamp"), ("known", "boolean")])
 
 
 def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -86,17 +88,16 @@ def read_batches_before(spark: SparkSession, base: str, schema, batch_id: int) -
     return done.where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
-def first_delivery_lines(spark: SparkSession, batch: DataFrame, layout: StreamLayout, batch_id: int):
+def first_delivery_lines(spark: SparkSession, batch: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame:
     """Lines of this batch that belong to a file name's first delivery.
 
     A file name registered by an earlier batch keeps its registered first
     arrival, so the rest of a first delivery that spans batches still loads
     while any later delivery is ignored. A new file name's first delivery is
-    its earliest arrival in this batch. Returns (lines, new register rows).
+    its earliest arrival in this batch. The batch's files are registered here.
     """
-    registered = read_batches_before(spark, layout.register, REGISTER_SCHEMA, batch_id).select(
-        "file_name", F.col("first_arrival").alias("registered_arrival")
-    )
+    before = read_batches_before(spark, layout.register, REGISTER_SCHEMA, batch_id)
+    registered = before.where("known IS NOT TRUE").select("file_name", F.col("first_arrival").alias("registered_arrival"))
     decided = (
         batch.groupBy("file_name")
         .agg(F.min("arrived_at").alias("batch_first"))
@@ -104,16 +105,17 @@ def first_delivery_lines(spark: SparkSession, batch: DataFrame, layout: StreamLa
         .select(
             "file_name",
             F.coalesce("registered_arrival", "batch_first").alias("first_arrival"),
-            F.col("registered_arrival").isNull().alias("is_new"),
+            F.col("registered_arrival").isNotNull().alias("known"),
         )
     )
-    lines = batch.join(
-        decided,
-        (batch.file_name == decided.file_name) & (batch.arrived_at == decided.first_arrival),
+    folder = layout.batch_path(layout.register, batch_id)
+    decided.write.mode("overwrite").parquet(folder)
+    files = spark.read.schema(REGISTER_SCHEMA).parquet(folder)
+    return batch.join(
+        files,
+        (batch.file_name == files.file_name) & (batch.arrived_at == files.first_arrival),
         "left_semi",
     )
-    new_names = decided.where(F.col("is_new")).select("file_name", "first_arrival")
-    return lines, new_names
 
 
 def run_batch_writer(
@@ -186,7 +188,7 @@ def start_file_loader(
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines, firsts = first_delivery_lines(session, batch, layout, batch_id)
+        lines = first_delivery_lines(session, batch, layout, batch_id)
         rows = parse(lines).select([F.col(f.name).cast(f.dataType) for f in schema])
         staged = layout.batch_path(layout.output, batch_id)
         if table:
@@ -194,7 +196,6 @@ def start_file_loader(
             append_batch(spark, rows, staged, table)
         else:
             rows.write.mode("overwrite").parquet(staged)
-        firsts.write.mode("overwrite").parquet(layout.batch_path(layout.register, batch_id))
         batch.unpersist()
 
     return run_batch_writer(spark, read_line_stream(spark, landing, files_per_batch), layout, handle, available_now)
@@ -228,10 +229,9 @@ def start_running_totals(
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines, firsts = first_delivery_lines(session, batch, layout, batch_id)
+        lines = first_delivery_lines(session, batch, layout, batch_id)
         totals = partial(parse(lines)).select([F.col(f.name).cast(f.dataType) for f in partial_schema])
         totals.write.mode("overwrite").parquet(layout.batch_path(layout.output, batch_id))
-        firsts.write.mode("overwrite").parquet(layout.batch_path(layout.register, batch_id))
         batch.unpersist()
 
     return run_batch_writer(spark, read_line_stream(spark, landing, files_per_batch), layout, handle, available_now)

@@ -58,20 +58,19 @@ def start_rated_reviews(
 
     def handle(session: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new, old, firsts = {}, {}, {}
+        new = {}
         for side, (parse, schema) in SIDES.items():
             store = stores[side]
-            lines, firsts[side] = D.first_delivery_lines(session, batch.where(F.col("side") == side).drop("side"), store, batch_id)
+            lines = D.first_delivery_lines(session, batch.where(F.col("side") == side).drop("side"), store, batch_id)
             folder = store.batch_path(store.output, batch_id)
             parse(lines).write.mode("overwrite").parquet(folder)
             new[side] = session.read.schema(schema).parquet(folder)
-            old[side] = D.read_batches_before(session, store.output, schema, batch_id)
-        pairs = new["reviews"].join(new["ratings"], "id")
-        pairs = pairs.unionByName(new["reviews"].join(_matching(new["reviews"], old["ratings"]), "id"))
-        pairs = pairs.unionByName(_matching(new["ratings"], old["reviews"]).join(new["ratings"], "id"))
+        # New reviews meet this batch's ratings too, so new ratings need only the reviews from before.
+        ratings = D.read_batches_before(session, stores["ratings"].output, RATING_SCHEMA, batch_id + 1)
+        reviews = D.read_batches_before(session, stores["reviews"].output, REVIEW_SCHEMA, batch_id)
+        pairs = new["reviews"].join(_matching(new["reviews"], ratings), "id")
+        pairs = pairs.unionByName(_matching(new["ratings"], reviews).join(new["ratings"], "id"))
         pairs.select(*RATED_SCHEMA.names).write.mode("overwrite").parquet(layout.batch_path(layout.output, batch_id))
-        for side, names in firsts.items():
-            names.write.mode("overwrite").parquet(stores[side].batch_path(stores[side].register, batch_id))
         batch.unpersist()
 
     landed = {"reviews": review_landing, "ratings": rating_landing}
